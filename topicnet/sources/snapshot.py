@@ -22,9 +22,20 @@ _ORDER_FIELDS = ["date_revised", "loaded_at", "file_name", "status", "journal_id
 STATE_COLUMNS = ["pmid", "row", "deleted_at"]
 
 
+def heading_names_key() -> F.Column:
+    """Heading names joined into one text; orders rows that tie on every scalar column."""
+    names = F.transform(F.col("mesh_headings"), lambda h: F.coalesce(h["descriptor_name"], F.lit("")))
+    return F.array_join(names, "|")
+
+
 def _ranked_row() -> F.Column:
-    """Struct whose ordering picks the kept revision of an article."""
-    key = F.struct(*[F.col(c) for c in _ORDER_FIELDS])
+    """Struct whose ordering picks the kept revision of an article.
+
+    Greatest ``date_revised`` first, then greatest ``loaded_at``; distinct rows
+    that still tie are told apart by the other columns so the choice never
+    depends on the order in which rows arrive.
+    """
+    key = F.struct(*[F.col(c) for c in _ORDER_FIELDS], heading_names_key().alias("headings"))
     return F.struct(key.alias("key"), F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row"))
 
 

@@ -17,6 +17,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v"
+# Part of every stored stage's folder name; raised whenever the meaning of a
+# stored stage changes, so tables written by older code are not reused.
+STAGE_FORMAT = 2
 _VERSION_DIGITS = 8
 
 
@@ -77,6 +80,7 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
                          f"{summary.getFileCount()}|{status.getModificationTime()}")
         else:
             parts.append(f"{p}|missing")
+    parts.append(f"format={STAGE_FORMAT}")
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
