@@ -420,3 +420,85 @@ def avg_path_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the message-passing average path values."""
     net = network(spark, data_dir)
     return an.avg_path_summary(net)
+
+
+def ingest_citations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Validate delivered citation rows; write the clean table and the quarantine.
+
+    Both tables go to ``out`` (by default a folder named by the input under
+    the shared checkpoint location) as new committed versions; the clean rows
+    are returned.
+    """
+    from topicnet.sources.citations import ingest_citations as ingest
+
+    source = f"{data_dir}/citations.parquet"
+    target = out or f"{work_root(spark)}/topicnet/ingest-{file_fingerprint(spark, [source])}"
+    return ingest(spark, source, f"{target}/clean", f"{target}/quarantine")
+
+
+def approx_topic_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct major topics, from a HyperLogLog sketch."""
+    from topicnet.operators.approx import distinct_estimate
+
+    return distinct_estimate(co.assignments(network(spark, data_dir).topics()), "topic")
+
+
+def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent pairs from a frequent-items sketch and a recount of its candidates."""
+    from topicnet.operators.approx import top_pairs_estimate
+
+    return top_pairs_estimate(network(spark, data_dir).topics())
+
+
+def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of triangles in the significant graph, by colour sampling."""
+    from topicnet.operators.approx import triangle_total_estimate
+
+    return triangle_total_estimate(network(spark, data_dir).significant_edges())
+
+
+def approx_average_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated average clustering coefficient of the significant graph, by wedge sampling."""
+    from topicnet.operators.approx import average_clustering_estimate
+
+    net = network(spark, data_dir)
+    return average_clustering_estimate(net.significant_edges(), net.degrees("significant"))
+
+
+def _main_distances(net: TopicNetwork, sources: DataFrame) -> DataFrame:
+    arcs = bfs.undirected_arcs(net.main_subgraph())
+    return bfs.distance_totals(arcs, sources)
+
+
+def mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean and largest undirected distance inside the main significant component.
+
+    One breadth-first search per vertex of the component, all run together;
+    the work and the distance table grow with the square of the component.
+    """
+    net = network(spark, data_dir)
+    inside = net.largest_component_ids("significant")
+    n = inside.count()
+    totals = _main_distances(net, inside.select(F.col("id").alias("key"), "id")).agg(
+        F.sum("total").alias("total"), F.sum("reached").alias("pairs"), F.max("farthest").alias("diameter")
+    ).first()
+    mean = None if n <= 1 or not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
+    diameter = int(totals["diameter"] or 0)
+    return spark.createDataFrame([(n, mean, diameter)], "vertices long, mean_distance double, diameter int")
+
+
+def sampled_mean_distance(spark: SparkSession, data_dir: str, sources: int = 100, seed: int = 7) -> DataFrame:
+    """Mean undirected distance in the main significant component from sampled sources.
+
+    ``sources`` vertices are drawn uniformly (a seeded random order); their
+    searches run together and their distances to every other vertex are
+    averaged. With as many sources as vertices the figure is exact.
+    """
+    net = network(spark, data_dir)
+    inside = net.largest_component_ids("significant")
+    picked = inside.orderBy(F.rand(seed), "id").limit(sources).select(F.col("id").alias("key"), "id")
+    picked = picked.checkpoint(eager=True)
+    s = picked.count()
+    totals = _main_distances(net, picked).agg(F.sum("total").alias("total"), F.sum("reached").alias("pairs")).first()
+    estimate = None if not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
+    return spark.createDataFrame([(s, estimate)], "sources long, estimate double")

@@ -47,6 +47,15 @@ class TopicNetwork:
             _OPEN[key] = cls(spark, base, make_records, threshold)
         return _OPEN[key]
 
+    @classmethod
+    def of_records(cls, spark: SparkSession, records: Records,
+                   threshold: float = sig.DEFAULT_THRESHOLD) -> "TopicNetwork":
+        """A network over records already in a DataFrame, stored in a fresh folder."""
+        import uuid
+
+        base = f"{work_root(spark)}/topicnet/records-{uuid.uuid4().hex}-t{threshold:g}"
+        return cls(spark, base, lambda: records, threshold)
+
     # -- stored stages -------------------------------------------------------------
     def _stage(self, name: str, build: Callable[[], DataFrame], meta: Callable[[], dict] | None = None) -> DataFrame:
         if name not in self._cache:
