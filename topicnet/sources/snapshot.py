@@ -39,7 +39,7 @@ def _ranked_row() -> F.Column:
     return F.struct(key.alias("key"), F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row"))
 
 
-def as_state(citations: DataFrame | None, deletions: DataFrame | None) -> DataFrame:
+def as_state(citations: DataFrame | None, deletions: DataFrame | None, row_type=None) -> DataFrame:
     """Rows and deletion notices in the per-article state layout."""
     parts = []
     if citations is not None:
@@ -48,14 +48,15 @@ def as_state(citations: DataFrame | None, deletions: DataFrame | None) -> DataFr
             .select("pmid", _ranked_row().alias("row"), F.lit(None).cast("timestamp_ntz").alias("deleted_at"))
         )
     if deletions is not None:
-        row_type = _state_row_type(citations) if citations is not None else None
+        if row_type is None:
+            row_type = _state_row_type(citations) if citations is not None else None
         notices = deletions.select("pmid", F.lit(None).alias("row"), F.col("deleted_at"))
         if row_type is not None:
             notices = notices.withColumn("row", F.lit(None).cast(row_type))
-        parts.append(notices)
+        parts.append(notices.select(*STATE_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+        out = out.unionByName(p)
     return out
 
 
@@ -108,29 +109,24 @@ class SnapshotTable:
 
     def merge(self, batch_name: str, citations: DataFrame | None = None,
               deletions: DataFrame | None = None) -> bool:
-        """Merge one delivery; return False when it had been merged already."""
+        """Merge one delivery of rows and/or notices; False when it had been merged already."""
+        return self.merge_state(batch_name, as_state(citations, deletions, self.row_type()))
+
+    def row_type(self):
+        from topicnet.schemas import CITATION
+
+        return _state_row_type(self.spark.createDataFrame([], CITATION))
+
+    def merge_state(self, batch_name: str, incoming: DataFrame) -> bool:
+        """Merge rows already in the state layout (``pmid``, ``row``, ``deleted_at``)."""
         done = self.applied()
         if batch_name in done:
             return False
-        incoming = as_state(citations, deletions)
         current = self.state()
+        merged = incoming.select(*STATE_COLUMNS)
         if current is not None:
-            if citations is None:
-                incoming = incoming.withColumn("row", F.lit(None).cast(current.schema["row"].dataType))
-            incoming = current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
-        elif citations is None:
-            return self._merge_notices_only(batch_name, incoming, done)
-        self.table.write(fold_state(incoming), meta={"applied": sorted(done | {batch_name})})
-        return True
-
-    def _merge_notices_only(self, batch_name: str, incoming: DataFrame, done: set[str]) -> bool:
-        # Without any stored row yet, notices are kept with a typed empty row so
-        # that later rows loaded before the notice are still removed.
-        from topicnet.schemas import CITATION
-        empty = self.spark.createDataFrame([], CITATION)
-        row_type = _state_row_type(empty)
-        typed = incoming.withColumn("row", F.lit(None).cast(row_type))
-        self.table.write(fold_state(typed.select(*STATE_COLUMNS)), meta={"applied": sorted(done | {batch_name})})
+            merged = current.select(*STATE_COLUMNS).unionByName(merged)
+        self.table.write(fold_state(merged), meta={"applied": sorted(done | {batch_name})})
         return True
 
     def current(self) -> DataFrame:
