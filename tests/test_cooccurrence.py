@@ -1,9 +1,12 @@
 """Topic lists, pair counts and vertex ids on hand-made records."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_dict, network_of
+from topicnet.operators import cooccur as co
 from topicnet.plans import analysis as an
+from topicnet.sources.records import item_records
 
 
 def pairs_of(net):
@@ -74,3 +77,43 @@ def test_edges_run_from_smaller_to_larger_topic(spark):
     net = network_of(spark, [(1, ["q", "p", "r"])])
     assert all(r.src <= r.dst for r in net.edges().collect())
     assert net.edges().agg(F.sum("cnt")).first()[0] == 3
+
+
+def brute_force_pairs(rows):
+    counts = {}
+    for _, labels in rows:
+        labels = labels or []
+        for i in range(len(labels)):
+            for j in range(i + 1, len(labels)):
+                a, b = sorted([labels[i], labels[j]], key=lambda s: s.encode("utf-8"))
+                counts[(a, b)] = counts.get((a, b), 0) + 1
+    return counts
+
+
+LONG_RECORDS = [
+    (1, [("abcdefg" * 4)[(i * 5) % 28] for i in range(23)]),
+    (2, ["a", "b", "a"]),
+    (3, ["z"]),
+    (4, ["x", "x", "x", "x", "y", "x", "x", "a", "x"]),
+]
+
+
+@pytest.mark.parametrize("piece", [1, 2, 4, 100])
+def test_long_lists_cut_into_pieces_count_every_position_pair(spark, piece):
+    df = spark.createDataFrame(LONG_RECORDS, "record long, topics array<string>")
+    got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(df, piece).collect()}
+    assert got == brute_force_pairs(LONG_RECORDS)
+
+
+@pytest.mark.parametrize("piece", [1, 3, 100])
+def test_item_records_spread_long_records_over_pieces(spark, piece):
+    lines = [(r, t) for r, labels in LONG_RECORDS for t in labels] + [(9, None), (2, "a")]
+    df = spark.createDataFrame(lines, "k long, t string")
+    rec = item_records(df, "k", F.col("t"), piece=piece)
+    sizes = rec.topics.groupBy("record").agg(F.max(F.size("topics")).alias("largest")).collect()
+    if piece < 100:
+        assert all(r.largest <= 3 * piece for r in sizes)
+    got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(rec.topics, piece).collect()}
+    with_extra = LONG_RECORDS[:1] + [(2, ["a", "b", "a", "a"])] + LONG_RECORDS[2:]
+    assert got == brute_force_pairs(with_extra)
+    assert rec.total.first()["records"] == 5

@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Longest label list paired inside one row. A longer list is cut into pieces of
+# this many labels; pairs inside a piece come from the row itself, pairs across
+# two pieces from a join of the pieces, so no row expands into more than about
+# LIST_PIECE**2 / 2 pairs however long a record is.
+LIST_PIECE = 512
+
 
 def position_pairs(topics: Column, left: str = "topic_a", right: str = "topic_b") -> Column:
     """All pairs of list positions i < j, each ordered so that left <= right.
@@ -23,3 +29,26 @@ def position_pairs(topics: Column, left: str = "topic_a", right: str = "topic_b"
             ),
         )
     )
+
+
+def cross_pairs(first: Column, second: Column, left: str = "topic_a", right: str = "topic_b") -> Column:
+    """Every element of ``first`` paired with every element of ``second``, ordered left <= right.
+
+    These are the position pairs between two pieces of one list: a label that
+    appears in both pieces pairs with itself (a loop), as it would in the
+    whole list.
+    """
+    return F.flatten(
+        F.transform(
+            first,
+            lambda x: F.transform(second, lambda y: F.struct(F.least(x, y).alias(left), F.greatest(x, y).alias(right))),
+        )
+    )
+
+
+def list_pieces(topics: Column, piece: int = LIST_PIECE) -> Column:
+    """The list cut into consecutive pieces of at most ``piece`` labels (one piece when short)."""
+    n = F.size(topics)
+    count = F.ceil(n / F.lit(piece)).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), count - 1), lambda c: F.slice(topics, c * piece + 1, piece))
+    return F.when(n <= piece, F.array(topics)).otherwise(cut)

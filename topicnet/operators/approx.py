@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicnet.functions.pairs import position_pairs
+from topicnet.operators.cooccur import pair_occurrences
 from topicnet.operators.triangles import simple_edges, triangle_list
 
 
@@ -35,7 +35,7 @@ def top_pairs_estimate(topics: DataFrame, k: int = 20, candidates: int = 200,
     fixed size, so it is broadcast to the tasks that scan the pairs.
     """
     spark = topics.sparkSession
-    pairs = topics.select(F.inline(position_pairs(F.col("topics"))))
+    pairs = pair_occurrences(topics)
     # Length-prefixed text key: distinct pairs always give distinct keys.
     key = F.concat(F.octet_length("topic_a").cast("string"), F.lit(":"), F.col("topic_a"), F.col("topic_b"))
     keyed = pairs.select(key.alias("pair_key"), "topic_a", "topic_b")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicnet.functions.pairs import LIST_PIECE
 from topicnet.functions.topics import major_topic_names
 
 
@@ -19,7 +20,9 @@ from topicnet.functions.topics import major_topic_names
 class Records:
     """Label lists per record and the number of records, labelled or not."""
 
-    topics: DataFrame  # record BIGINT, topics ARRAY<STRING>, no null or empty list
+    # record BIGINT, topics ARRAY<STRING>, no null or empty list; one row per
+    # record, or several rows per record numbered by ``piece`` (0 .. pieces-1).
+    topics: DataFrame
     total: DataFrame   # one row: records BIGINT
 
     def total_value(self) -> int:
@@ -46,23 +49,34 @@ def padded_part(col: str = "l_partkey") -> F.Column:
     return F.lpad(F.col(col).cast("string"), 6, "0")
 
 
-def item_records(lines: DataFrame, record: str, item: F.Column, keep: F.Column | None = None) -> Records:
+def item_records(lines: DataFrame, record: str, item: F.Column, keep: F.Column | None = None,
+                 piece: int = LIST_PIECE) -> Records:
     """Records of a transactions-and-items table: one label per kept line.
 
-    Lines are grouped by record; a repeated line repeats its label. Records are
-    all distinct record keys, also those without a kept line. The label lists
-    are built by one aggregation on the record key; a record's list holds
-    exactly its own lines, which the pair counting needs whole.
+    A repeated line repeats its label. Records are all distinct record keys,
+    also those without a kept line. A record's labels are gathered into
+    sorted lists of about ``piece`` labels at most: a record with more kept
+    lines is spread over ``ceil(lines / piece)`` rows (``piece`` numbers
+    them, ``pieces`` says how many there are), its lines dealt out by a hash
+    of their position in the scan, so even a record holding a large share of
+    all lines, or many copies of one line, is gathered by many tasks. The
+    line counts per record are a partial aggregate; only records above
+    ``piece`` lines are joined back, a table that adaptive execution
+    broadcasts when its measured size allows.
     """
     kept = lines if keep is None else lines.where(keep)
-    topics = (
-        kept.select(F.col(record).alias("record"), item.alias("topic"))
-        .where(F.col("topic").isNotNull())
-        .groupBy("record")
-        .agg(F.sort_array(F.collect_list("topic")).alias("topics"))
+    labels = kept.select(F.col(record).alias("record"), item.alias("topic")).where(F.col("topic").isNotNull())
+    long = labels.groupBy("record").agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > piece)
+    pieces = F.coalesce(F.ceil(F.col("_lines") / F.lit(piece)).cast("int"), F.lit(1))
+    dealt = (
+        labels.join(long, "record", "left")
+        .withColumn("pieces", pieces)
+        .withColumn("piece", F.when(F.col("pieces") == 1, F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pieces")).cast("int")))
     )
+    topics = dealt.groupBy("record", "piece", "pieces").agg(F.sort_array(F.collect_list("topic")).alias("topics"))
     total = lines.agg(F.countDistinct(record).alias("records"))
-    return Records(topics=topics, total=total)
+    return Records(topics=topics.select("record", "piece", "pieces", "topics"), total=total)
 
 
 def order_part_records(lineitem: DataFrame) -> Records:
