@@ -36,8 +36,9 @@ def test_long_chain_converges_in_few_rounds(spark):
     n = 64
     out = cc.connected_components(vertices_of(spark, range(n)), edges_of(spark, [(i, i + 1) for i in range(n - 1)]), st)
     assert set(as_dict(out, "id", "component").values()) == {0}
-    rounds, _ = st.last()
-    assert rounds < 16
+    steps, _ = st.last()
+    # Two stored steps (large star, small star) make one round.
+    assert steps // 2 < 16
 
 
 def union_find(n, pairs):
@@ -67,11 +68,15 @@ def test_components_match_union_find(spark, seed):
     assert got == expected
 
 
-def test_resume_continues_from_stored_round(spark):
-    st = store(spark, "resume")
+@pytest.mark.parametrize("stop", [1, 2])
+def test_resume_continues_from_stored_step(spark, stop):
+    """A run stopped after a large-star step (odd) or a whole round (even) resumes there."""
+    st = store(spark, f"resume-{stop}")
     pairs = [(i, i + 1) for i in range(30)]
-    e0 = st.save(0, cc._canonical(edges_of(spark, pairs)))
-    st.save(1, cc.small_star(cc.large_star(e0)))
+    e = st.save(0, cc._canonical(edges_of(spark, pairs)))
+    e = st.save(1, cc.large_star(e))
+    if stop == 2:
+        st.save(2, cc.small_star(e))
     out = cc.connected_components(vertices_of(spark, range(31)), edges_of(spark, []), st)
     assert set(as_dict(out, "id", "component").values()) == {0}
 
@@ -120,6 +125,17 @@ def test_message_passing_stops_after_ten_rounds(spark):
     assert as_dict(out, "id", "avg_path") == {i: float(min(i, 10)) for i in range(15)}
 
 
+def test_message_passing_resumes_from_stored_round(spark):
+    chain = [(i, i + 1) for i in range(14)] + [(3, 1), (7, 7)]
+    v, e = vertices_of(spark, range(15)), edges_of(spark, chain)
+    st = store(spark, "mp-resume")
+    average_path(v, e, st, rounds=3)
+    assert st.last()[0] == 3
+    resumed = as_dict(average_path(v, e, st, rounds=10), "id", "avg_path")
+    direct = as_dict(average_path(v, e, store(spark, "mp-direct"), rounds=10, every=1), "id", "avg_path")
+    assert resumed == pytest.approx(direct)
+
+
 def names(spark, n):
     return spark.createDataFrame([(i, f"v{i}") for i in range(n)], "id int, topic string")
 
@@ -159,3 +175,44 @@ def test_degree_counts_loop_twice(spark):
     deg = as_dict(degrees(edges_of(spark, [(0, 0), (0, 1)])), "id", "degree")
     assert deg == {0: 3, 1: 1}
     assert degrees(edges_of(spark, [(0, 1)])).agg(F.sum("degree")).first()[0] == 2
+
+
+def brute_force_paths(n, arcs, start, target, max_len):
+    """Every shortest directed path by enumerating walks level by level."""
+    out = {start: [[start]]}
+    if start == target:
+        return [[start]]
+    frontier = {start}
+    seen = {start}
+    for _ in range(max_len):
+        grown = {}
+        for u in frontier:
+            for a, b in arcs:
+                if a == u and b not in seen:
+                    grown.setdefault(b, []).extend(p + [b] for p in out[u])
+        if not grown:
+            return []
+        for v, ps in grown.items():
+            out[v] = [list(p) for p in {tuple(p) for p in ps}]
+        if target in grown:
+            return out[target]
+        seen |= set(grown)
+        frontier = set(grown)
+    return []
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_shortest_paths_match_brute_force(spark, seed):
+    rng = random.Random(seed)
+    n = 14
+    # Random arcs with repeats and loops; some vertices stay unreachable.
+    pairs = [(rng.randrange(n), rng.randrange(n)) for _ in range(30)] + [(5, 5), (1, 2), (1, 2)]
+    reqs = [(i, rng.randrange(n), rng.randrange(n)) for i in range(12)] + [(99, 6, 6)]
+    got = paths_of(bfs.shortest_paths(bfs.directed_arcs(edges_of(spark, pairs)), requests(spark, reqs),
+                                      names(spark, n), max_len=4))
+    expected = sorted(
+        (rid, len(p) - 1, tuple(f"v{i}" for i in p))
+        for rid, s, t in reqs
+        for p in brute_force_paths(n, set(pairs), s, t, 4)
+    )
+    assert got == expected

@@ -69,14 +69,22 @@ def connected_components(vertices: DataFrame, edges: DataFrame, store, max_round
     """
     resumed = store.last()
     if resumed is None:
-        k, e = 0, store.save(0, _canonical(edges))
+        step, e = 0, store.save(0, _canonical(edges))
     else:
-        k, e = resumed
-    while not is_star_forest(e):
-        if k >= max_rounds:
+        step, e = resumed
+    # Steps alternate: odd steps store a large-star result, which the small-star
+    # step reads three times, even steps a small-star result (a whole round).
+    while True:
+        if step % 2 == 1:
+            step += 1
+            e = store.save(step, small_star(e))
+            continue
+        if is_star_forest(e):
+            break
+        if step // 2 >= max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-        k += 1
-        e = store.save(k, small_star(large_star(e)))
+        step += 1
+        e = store.save(step, large_star(e))
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return (
         vertices.select("id")
