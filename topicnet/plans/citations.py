@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicnet.functions.topics import qualifier_only_major_positions
+from topicnet.functions.topics import major_topic_names, qualifier_only_major_positions
 from topicnet.operators import cooccur as co
 from topicnet.operators import paths as bfs
 from topicnet.plans import analysis as an
@@ -502,3 +502,37 @@ def sampled_mean_distance(spark: SparkSession, data_dir: str, sources: int = 100
     totals = _main_distances(net, picked).agg(F.sum("total").alias("total"), F.sum("reached").alias("pairs")).first()
     estimate = None if not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
     return spark.createDataFrame([(s, estimate)], "sources long, estimate double")
+
+
+def journal_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per journal and major topic: how many of the journal's current articles list it.
+
+    Columns: journal_id, title (from ``journals.parquet``, null for an unknown
+    journal), topic, cnt (articles of the journal listing the topic at least
+    once), articles (all current articles of the journal, also those without
+    a major topic), share = cnt / articles, and lift = share divided by the
+    topic's share of all current articles; a lift well above 1 marks the
+    journals that drive a topic. Articles without a journal form one group
+    with a null journal_id.
+
+    The counts are partial aggregates keyed by (journal, topic), so a journal
+    holding a large share of all articles is combined inside every task and
+    spread over the shuffle by topic; the joins that follow see one row per
+    (journal, topic), per journal and per topic.
+    """
+    current = current_citation_snapshot(spark, data_dir).select("pmid", "journal_id", "mesh_headings")
+    listed = current.select(
+        "journal_id", F.explode(F.array_distinct(major_topic_names(F.col("mesh_headings")))).alias("topic"))
+    per = listed.groupBy("journal_id", "topic").agg(F.count(F.lit(1)).alias("cnt"))
+    articles = current.groupBy(F.col("journal_id").alias("j")).agg(F.count(F.lit(1)).alias("articles"))
+    topic_articles = listed.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_articles"))
+    total = float(network(spark, data_dir).records())
+    titles = spark.read.parquet(f"{data_dir}/journals.parquet").select(F.col("journal_id").alias("jt"), "title")
+    share = F.col("cnt").cast("double") / F.col("articles")
+    return (
+        per.join(articles, per["journal_id"].eqNullSafe(articles["j"]))
+        .join(topic_articles, "topic")
+        .join(titles, F.col("journal_id") == F.col("jt"), "left")
+        .select("journal_id", "title", "topic", "cnt", "articles", share.alias("share"),
+                (share / (F.col("topic_articles").cast("double") / F.lit(total))).alias("lift"))
+    )
