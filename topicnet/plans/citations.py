@@ -536,3 +536,38 @@ def journal_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("journal_id", "title", "topic", "cnt", "articles", share.alias("share"),
                 (share / (F.col("topic_articles").cast("double") / F.lit(total))).alias("lift"))
     )
+
+
+def topic_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic frequencies rolled up the descriptor hierarchy.
+
+    Every tree number of a vocabulary descriptor (``descriptors.parquet``)
+    places it in the hierarchy; each dotted prefix of a tree number is an
+    ancestor node (``C20.044.924`` lies under ``C20.044`` and ``C20``). Topics
+    are matched to descriptors by exact name. Per node: depth (number of
+    segments), topics (distinct topics at or below it) and occurrences (their
+    summed frequency over all current articles), so a hub topic's branch can
+    be set against its parent's. Topics matching no descriptor are left out.
+
+    Every (topic, node) placement is distinct before it is counted, so a topic
+    with several tree numbers under one node counts once there; the counts
+    are partial aggregates, so the few top-level nodes, which collect most
+    placements, are combined inside every task before the shuffle.
+    """
+    freq = network(spark, data_dir).vertices().select("topic", "cnt")
+    trees = spark.read.parquet(f"{data_dir}/descriptors.parquet").select(
+        F.col("descriptor_name").alias("topic"), F.explode("tree_numbers").alias("tree"))
+    segments = F.split(F.col("tree"), r"\.")
+    ancestors = F.transform(F.sequence(F.lit(1), F.size(segments)),
+                            lambda i: F.array_join(F.slice(segments, 1, i), "."))
+    placed = (
+        trees.where(F.col("tree").isNotNull() & (F.col("tree") != F.lit("")))
+        .select("topic", F.explode(ancestors).alias("node"))
+        .distinct()
+    )
+    return (
+        placed.join(freq, "topic")
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("topics"), F.sum("cnt").cast("long").alias("occurrences"))
+        .select("node", F.size(F.split(F.col("node"), r"\.")).cast("int").alias("depth"), "topics", "occurrences")
+    )
