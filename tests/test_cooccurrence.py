@@ -117,3 +117,32 @@ def test_item_records_spread_long_records_over_pieces(spark, piece):
     with_extra = LONG_RECORDS[:1] + [(2, ["a", "b", "a", "a"])] + LONG_RECORDS[2:]
     assert got == brute_force_pairs(with_extra)
     assert rec.total.first()["records"] == 5
+
+
+def multiplicity_pairs(rows):
+    """Pair counts from label multiplicities: m_a * m_b across labels, m(m-1)/2 for a loop."""
+    counts = {}
+    for _, labels in rows:
+        mult = {}
+        for t in labels:
+            mult[t] = mult.get(t, 0) + 1
+        names = sorted(mult, key=lambda s: s.encode("utf-8"))
+        for i, a in enumerate(names):
+            if mult[a] > 1:
+                counts[(a, a)] = counts.get((a, a), 0) + mult[a] * (mult[a] - 1) // 2
+            for b in names[i + 1:]:
+                counts[(a, b)] = counts.get((a, b), 0) + mult[a] * mult[b]
+    return counts
+
+
+def test_hot_record_with_a_third_of_all_lines(spark):
+    # One order holds a third of all lines, half of them copies of one part.
+    hot = [f"p{7:03d}" if i % 2 == 0 else f"p{i % 50:03d}" for i in range(1000)]
+    rest = [(o, [f"p{(o * 13 + j) % 97:03d}" for j in range(4)]) for o in range(2, 502)]
+    rows = [(1, hot)] + rest
+    lines = spark.createDataFrame([(r, t) for r, labels in rows for t in labels], "k long, t string")
+    rec = item_records(lines, "k", F.col("t"))
+    hot_rows = rec.topics.where(F.col("record") == 1).select(F.size("topics").alias("n"), "pieces").collect()
+    assert {r.pieces for r in hot_rows} == {2} and sum(r.n for r in hot_rows) == 1000
+    got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(rec.topics).collect()}
+    assert got == multiplicity_pairs(rows)
