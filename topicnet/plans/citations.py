@@ -496,7 +496,12 @@ def sampled_mean_distance(spark: SparkSession, data_dir: str, sources: int = 100
     """
     net = network(spark, data_dir)
     inside = net.largest_component_ids("significant")
-    picked = inside.orderBy(F.rand(seed), "id").limit(sources).select(F.col("id").alias("key"), "id")
+    if sources >= inside.count():
+        # Every vertex is a source: no random order needed (and a take-ordered
+        # sized by a huge limit would reserve memory for that many rows per task).
+        picked = inside.select(F.col("id").alias("key"), "id")
+    else:
+        picked = inside.orderBy(F.rand(seed), "id").limit(sources).select(F.col("id").alias("key"), "id")
     picked = picked.checkpoint(eager=True)
     s = picked.count()
     totals = _main_distances(net, picked).agg(F.sum("total").alias("total"), F.sum("reached").alias("pairs")).first()
