@@ -216,3 +216,12 @@ def test_shortest_paths_match_brute_force(spark, seed):
         for p in brute_force_paths(n, set(pairs), s, t, 4)
     )
     assert got == expected
+    both_ways = {(a, b) for a, b in pairs if a != b} | {(b, a) for a, b in pairs if a != b}
+    got = paths_of(bfs.shortest_paths(bfs.undirected_arcs(edges_of(spark, pairs)), requests(spark, reqs),
+                                      names(spark, n), max_len=4))
+    expected = sorted(
+        (rid, len(p) - 1, tuple(f"v{i}" for i in p))
+        for rid, s, t in reqs
+        for p in brute_force_paths(n, both_ways, s, t, 4)
+    )
+    assert got == expected
