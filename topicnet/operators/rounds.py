@@ -46,17 +46,3 @@ class RoundStore:
         df.write.parquet(target)
         return self.spark.read.parquet(target)
 
-
-class Checkpointer:
-    """Lineage cut for iterations that need no resume: reliable checkpoints."""
-
-    def __init__(self, spark: SparkSession):
-        from topicnet.storage import work_root
-
-        work_root(spark)
-
-    def save(self, k: int, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
-
-    def last(self):
-        return None

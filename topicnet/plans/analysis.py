@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicnet.operators import components as cc
 from topicnet.operators import cooccur as co
 from topicnet.operators import graph as g
 from topicnet.operators import triangles as tri

@@ -18,8 +18,8 @@ from topicnet.plans import analysis as an
 from topicnet.plans.network import TopicNetwork, names_of
 from topicnet.schemas import PATH_REQUEST
 from topicnet.sources.citations import read_citations, read_deletions
-from topicnet.sources.records import article_topics, citation_records
-from topicnet.sources.snapshot import SnapshotTable, as_state, current_rows, fold_state
+from topicnet.sources.records import citation_records
+from topicnet.sources.snapshot import SnapshotTable, as_state, fold_state
 from topicnet.storage import VersionedTable, file_fingerprint, work_root
 
 

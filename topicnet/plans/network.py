@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicnet.operators import components as cc
 from topicnet.operators import graph as g
