@@ -62,7 +62,8 @@ def is_star_forest(e: DataFrame) -> bool:
 def connected_components(vertices: DataFrame, edges: DataFrame, store, max_rounds: int = 200) -> DataFrame:
     """(id, component): component = smallest id joined to the vertex by a path.
 
-    ``vertices`` has an ``id`` column (isolated vertices label themselves);
+    ``vertices`` has an ``id`` column (isolated vertices label themselves;
+    labels have the type of ``id``, so composite long keys work as well);
     ``edges`` has ``src`` and ``dst``, direction ignored. ``store`` keeps the
     rounds (see :mod:`topicnet.operators.rounds`) and is where a stopped run
     resumes.
@@ -86,10 +87,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, store, max_round
         step += 1
         e = store.save(step, large_star(e))
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    id_type = vertices.schema["id"].dataType
     return (
         vertices.select("id")
         .join(labels, "id", "left")
-        .select("id", F.coalesce("component", "id").cast("int").alias("component"))
+        .select("id", F.coalesce("component", "id").cast(id_type).alias("component"))
     )
 
 

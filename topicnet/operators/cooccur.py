@@ -23,40 +23,42 @@ def frequency_of_frequency(freq: DataFrame) -> DataFrame:
     return freq.groupBy(F.col("cnt").alias("dist")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def list_rows(topics: DataFrame, piece: int = LIST_PIECE) -> DataFrame:
-    """(record, piece, pieces, topics): every label list as pieces of at most about ``piece`` labels.
+def list_rows(topics: DataFrame, piece: int = LIST_PIECE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(record, piece, pieces, topics, *keep): every label list as pieces of at most about ``piece`` labels.
 
     ``topics`` holds one row per record, or, when it carries ``piece`` and
     ``pieces`` columns, rows that are already pieces of their record's list
     (see :func:`topicnet.sources.records.item_records`). A whole row's list
-    longer than ``piece`` is cut inside its row, without a shuffle.
+    longer than ``piece`` is cut inside its row, without a shuffle. ``keep``
+    names columns of the record that travel with every piece.
     """
     if "pieces" in topics.columns:
-        return topics.select("record", "piece", "pieces", "topics")
-    cut = topics.select("record", F.posexplode(list_pieces(F.col("topics"), piece)).alias("piece", "part"),
+        return topics.select("record", "piece", "pieces", "topics", *keep)
+    cut = topics.select("record", *keep, F.posexplode(list_pieces(F.col("topics"), piece)).alias("piece", "part"),
                         F.ceil(F.size("topics") / F.lit(piece)).cast("int").alias("pieces"))
     return cut.select("record", "piece", F.greatest("pieces", F.lit(1)).alias("pieces"),
-                      F.col("part").alias("topics"))
+                      F.col("part").alias("topics"), *keep)
 
 
-def pair_occurrences(topics: DataFrame, piece: int = LIST_PIECE) -> DataFrame:
-    """(topic_a, topic_b): one row per position pair i < j of every record's list.
+def pair_occurrences(topics: DataFrame, piece: int = LIST_PIECE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(*keep, topic_a, topic_b): one row per position pair i < j of every record's list.
 
     Pairs inside a piece come from the row that holds it. Pairs across two
     pieces of one record come from a join of the pieces of records that have
     more than one: only long records take part, and a very long record gives
     many piece pairs that the join spreads over tasks instead of expanding
-    the whole record inside one.
+    the whole record inside one. ``keep`` names record columns (such as a
+    group key) copied onto every pair.
     """
-    rows = list_rows(topics, piece)
-    inside = rows.select(F.inline(position_pairs(F.col("topics"))))
-    long = rows.where(F.col("pieces") > 1).select("record", "piece", "topics")
-    first = long.select("record", F.col("piece").alias("p1"), F.col("topics").alias("t1"))
+    rows = list_rows(topics, piece, keep)
+    inside = rows.select(*keep, F.inline(position_pairs(F.col("topics"))))
+    long = rows.where(F.col("pieces") > 1).select("record", "piece", "topics", *keep)
+    first = long.select("record", F.col("piece").alias("p1"), F.col("topics").alias("t1"), *keep)
     second = long.select("record", F.col("piece").alias("p2"), F.col("topics").alias("t2"))
     across = (
         first.join(second, "record")
         .where(F.col("p1") < F.col("p2"))
-        .select(F.inline(cross_pairs(F.col("t1"), F.col("t2"))))
+        .select(*keep, F.inline(cross_pairs(F.col("t1"), F.col("t2"))))
     )
     return inside.unionByName(across)
 

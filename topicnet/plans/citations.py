@@ -576,3 +576,78 @@ def topic_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("topics"), F.sum("cnt").cast("long").alias("occurrences"))
         .select("node", F.size(F.split(F.col("node"), r"\.")).cast("int").alias("depth"), "topics", "occurrences")
     )
+
+
+# Stands for a missing publication year in composite keys; no real year is this small.
+_NO_YEAR = -(2 ** 31)
+
+
+def yearly_topic_network_growth(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """The topic network of each publication year, in one set of jobs for all years.
+
+    One row per ``pub_year`` of the current articles (null year included):
+    articles (T of that year), topics (distinct major topics), edges
+    (distinct co-occurring pairs, loops included), significant_edges (pairs
+    whose chi-squared score over that year's articles is above the
+    threshold) and largest_component (vertices in the largest connected
+    component of that year's count graph; 0 without topics).
+
+    All years are counted together: topic and pair counts are partial
+    aggregates keyed by (year, topic) and (year, pair), and the per-year
+    graphs are one disjoint graph over composite vertex keys
+    ``year * 2**32 + topic id``, so a single components run labels every
+    year and a busy year is spread over the cluster like any other key.
+    """
+    from topicnet.operators import components as cc
+    from topicnet.operators.rounds import RoundStore
+    from topicnet.operators.significance import DEFAULT_THRESHOLD
+    from topicnet.functions.stats import chi_square
+
+    net = network(spark, data_dir)
+    limit = DEFAULT_THRESHOLD if threshold is None else threshold
+    current = current_citation_snapshot(spark, data_dir)
+    year = F.coalesce(F.col("pub_year"), F.lit(_NO_YEAR)).cast("long").alias("g")
+    articles = current.groupBy(year).agg(F.count(F.lit(1)).alias("articles"))
+    records = (
+        current.select(F.col("pmid").alias("record"), year, major_topic_names(F.col("mesh_headings")).alias("topics"))
+        .where(F.size("topics") > 0)
+    )
+    ids = net.vertices().select("topic", "id")
+    freq = net.table("yearly_topic_frequency").get_or_build(lambda: (
+        records.select("g", F.explode("topics").alias("topic"))
+        .groupBy("g", "topic").agg(F.count(F.lit(1)).alias("cnt"))
+        .join(ids, "topic")
+        .withColumn("key", F.col("g") * F.lit(2 ** 32) + F.col("id"))
+    ))
+    pairs = net.table("yearly_pair_frequency").get_or_build(lambda: (
+        co.pair_occurrences(records, keep=("g",))
+        .groupBy("g", "topic_a", "topic_b").agg(F.count(F.lit(1)).alias("cnt"))
+    ))
+    a = freq.select("g", F.col("topic").alias("topic_a"), F.col("cnt").alias("ya"), F.col("key").alias("src"))
+    b = freq.select("g", F.col("topic").alias("topic_b"), F.col("cnt").alias("yb"), F.col("key").alias("dst"))
+    scored = (
+        pairs.join(a, ["g", "topic_a"]).join(b, ["g", "topic_b"]).join(articles, "g")
+        .select("g", "src", "dst", chi_square(F.col("cnt"), F.col("ya"), F.col("yb"), F.col("articles")).alias("chi_sq"))
+    )
+    edge_counts = scored.groupBy("g").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count(F.when(F.col("chi_sq") > F.lit(limit), 1)).alias("significant_edges"),
+    )
+    store = RoundStore(spark, f"{net.base}/yearly_component_rounds")
+    labels = cc.connected_components(freq.select(F.col("key").alias("id")), scored.select("src", "dst"), store)
+    largest = (
+        labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+        .groupBy(F.shiftright(F.col("component"), 32).alias("g")).agg(F.max("size").alias("largest_component"))
+    )
+    topics = freq.groupBy("g").agg(F.count(F.lit(1)).alias("topics"))
+    return (
+        articles.join(topics, "g", "left").join(edge_counts, "g", "left").join(largest, "g", "left")
+        .select(
+            F.when(F.col("g") != F.lit(_NO_YEAR), F.col("g").cast("int")).alias("pub_year"),
+            "articles",
+            F.coalesce("topics", F.lit(0)).cast("long").alias("topics"),
+            F.coalesce("edges", F.lit(0)).cast("long").alias("edges"),
+            F.coalesce("significant_edges", F.lit(0)).cast("long").alias("significant_edges"),
+            F.coalesce("largest_component", F.lit(0)).cast("long").alias("largest_component"),
+        )
+    )
