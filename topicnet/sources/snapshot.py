@@ -22,30 +22,32 @@ _ORDER_FIELDS = ["date_revised", "loaded_at", "file_name", "status", "journal_id
 STATE_COLUMNS = ["pmid", "row", "deleted_at"]
 
 
-def heading_names_key() -> F.Column:
+def heading_names_key(headings: F.Column) -> F.Column:
     """Heading names joined into one text; orders rows that tie on every scalar column."""
-    names = F.transform(F.col("mesh_headings"), lambda h: F.coalesce(h["descriptor_name"], F.lit("")))
+    names = F.transform(headings, lambda h: F.coalesce(h["descriptor_name"], F.lit("")))
     return F.array_join(names, "|")
 
 
-def _ranked_row() -> F.Column:
+def _ranking_key(row: F.Column) -> F.Column:
     """Struct whose ordering picks the kept revision of an article.
 
     Greatest ``date_revised`` first, then greatest ``loaded_at``; distinct rows
     that still tie are told apart by the other columns so the choice never
-    depends on the order in which rows arrive.
+    depends on the order in which rows arrive. The key is rebuilt from the row
+    whenever rows are folded, so the stored state holds each value once.
     """
-    key = F.struct(*[F.col(c) for c in _ORDER_FIELDS], heading_names_key().alias("headings"))
-    return F.struct(key.alias("key"), F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row"))
+    return F.struct(*[row[c].alias(c) for c in _ORDER_FIELDS],
+                    heading_names_key(row["mesh_headings"]).alias("headings"))
 
 
 def as_state(citations: DataFrame | None, deletions: DataFrame | None, row_type=None) -> DataFrame:
-    """Rows and deletion notices in the per-article state layout."""
+    """Rows and deletion notices in the per-article state layout (pmid, row, deleted_at)."""
     parts = []
     if citations is not None:
         parts.append(
             citations.where(F.col("date_revised").isNotNull())
-            .select("pmid", _ranked_row().alias("row"), F.lit(None).cast("timestamp_ntz").alias("deleted_at"))
+            .select("pmid", F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row"),
+                    F.lit(None).cast("timestamp_ntz").alias("deleted_at"))
         )
     if deletions is not None:
         if row_type is None:
@@ -61,26 +63,29 @@ def as_state(citations: DataFrame | None, deletions: DataFrame | None, row_type=
 
 
 def _state_row_type(citations: DataFrame):
-    return citations.select(_ranked_row().alias("row")).schema["row"].dataType
+    return citations.select(F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row")).schema["row"].dataType
 
 
 def fold_state(state: DataFrame) -> DataFrame:
     """One state row per pmid: best row and latest deletion notice.
 
-    ``max`` over the ranked struct is a plain hash/sort aggregate with partial
+    ``max`` over (ranking key, row) is a plain sort aggregate with partial
     aggregation, so articles with many versions, and repeated rows, are
-    combined before the shuffle. Nulls (notices without a row) are ignored.
+    combined before the shuffle. Notices carry no row and no key, and nulls
+    are ignored by ``max``. Only the row is kept: the key is derived from it.
     """
-    return state.groupBy("pmid").agg(F.max("row").alias("row"), F.max("deleted_at").alias("deleted_at"))
+    ranked = F.when(F.col("row").isNotNull(), F.struct(_ranking_key(F.col("row")).alias("key"), F.col("row")))
+    folded = state.groupBy("pmid").agg(F.max(ranked).alias("best"), F.max("deleted_at").alias("deleted_at"))
+    return folded.select("pmid", F.col("best.row").alias("row"), "deleted_at")
 
 
 def current_rows(state: DataFrame) -> DataFrame:
     """Current articles from folded state, in the delivered column layout."""
     alive = state.where(
         F.col("row").isNotNull()
-        & (F.col("deleted_at").isNull() | (F.col("deleted_at") <= F.col("row.row.loaded_at")))
+        & (F.col("deleted_at").isNull() | (F.col("deleted_at") <= F.col("row.loaded_at")))
     )
-    return alive.select(*[F.col(f"row.row.{c}").alias(c) for c in CITATION_COLUMNS])
+    return alive.select(*[F.col(f"row.{c}").alias(c) for c in CITATION_COLUMNS])
 
 
 def current_snapshot(citations: DataFrame, deletions: DataFrame) -> DataFrame:
