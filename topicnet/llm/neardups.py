@@ -222,7 +222,8 @@ def group_near_duplicates(
     roots = roots.select("digest", F.coalesce("root", "row").alias("root"))
     rooted = rows.drop("text", "bands", "bits").join(roots, "digest", "left").drop("digest")
     rooted = rooted.withColumn("root", F.coalesce("root", "row"))
-    firsts = rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    # Stored apart, so that Spark can split a large group's rows in the join.
+    firsts = stored(rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")))
     return rooted.join(firsts, "root").select(
         "doc", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
