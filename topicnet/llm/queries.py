@@ -113,8 +113,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity; a fifth of the labelled documents is held out from learning."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    examples = docs.join(labels.where(~_held_out(F.col("doc_id"))), "doc_id").select("text", "toxic")
-    scored = toxicity.score_toxicity(docs, examples, keep=["doc_id"]).select("doc.doc_id", "score")
+    learned = labels.where(~_held_out(F.col("doc_id")))
+    scored = toxicity.score_toxicity(docs, learned, keep=["doc_id"]).select("doc.doc_id", "score")
     return scored.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
