@@ -42,6 +42,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath = _fs(spark, path)
     out = fs.create(hpath, True)
