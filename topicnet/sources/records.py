@@ -44,9 +44,10 @@ def citation_records(current: DataFrame) -> Records:
     )
 
 
-def padded_part(col: str = "l_partkey") -> F.Column:
-    """Part key as six-digit text, so text order equals number order."""
-    return F.lpad(F.col(col).cast("string"), 6, "0")
+def padded_part(lines: DataFrame, col: str = "l_partkey") -> F.Column:
+    """Part keys as text of one length, six digits or the longest key's, so text order equals number order."""
+    longest = lines.agg(F.max(F.length(F.col(col).cast("string")))).first()[0] or 0
+    return F.lpad(F.col(col).cast("string"), max(longest, 6), "0")
 
 
 def item_records(lines: DataFrame, record: str, item: F.Column, keep: F.Column | None = None,
@@ -81,12 +82,12 @@ def item_records(lines: DataFrame, record: str, item: F.Column, keep: F.Column |
 
 def order_part_records(lineitem: DataFrame) -> Records:
     """Orders as records, padded part keys of their lines as labels."""
-    return item_records(lineitem, "l_orderkey", padded_part())
+    return item_records(lineitem, "l_orderkey", padded_part(lineitem))
 
 
 def returned_part_records(lineitem: DataFrame) -> Records:
     """Orders as records, parts of returned lines only; every order counts in the total."""
-    return item_records(lineitem, "l_orderkey", padded_part(), keep=F.col("l_returnflag") == F.lit("R"))
+    return item_records(lineitem, "l_orderkey", padded_part(lineitem), keep=F.col("l_returnflag") == F.lit("R"))
 
 
 # Words: runs of at least nine ASCII letters in the lower-cased opening text.

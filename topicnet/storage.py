@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_PREFIX = "v"
 # Part of every stored stage's folder name; raised whenever the meaning of a
 # stored stage changes, so tables written by older code are not reused.
-STAGE_FORMAT = 3
+STAGE_FORMAT = 4
 _VERSION_DIGITS = 8
 
 

@@ -1,11 +1,14 @@
 """Weekly counts of major topics by revision time, from the delivery stream.
 
-Each delivered valid row adds its major topics to the week of its
-``date_revised``. A watermark on ``date_revised`` closes a week once
-revisions that old are no longer expected; the closed week's counts are then
-written once (append mode), and a revision that arrives after its week was
-closed is dropped rather than reopening it. Identical repeats of a row are
-counted once.
+Each valid row, identical repeats once, adds its major topics to the week of
+its ``date_revised``, Monday to Monday. A week closes some days after its end. Whether a row
+is late depends on the row alone: on its own arrival time and its week's
+closing time. So the counts are the same in whatever order and number the
+files arrive. Rows of the baseline load are never late. Late rows go to a side
+table.
+
+The stream appends topic occurrences; :func:`weekly_topic_counts` adds them up,
+weeks still open included.
 """
 
 from __future__ import annotations
@@ -15,34 +18,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicnet.functions.topics import major_topic_names
-from topicnet.sources.citations import invalid_reason
-from topicnet.streaming.ingest import citation_stream, row_digest
-
-
-def weekly_topic_counts(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    valid = stream.where(invalid_reason(stream).isNull())
-    # Watermarks need a zoned timestamp; the delivered times carry no zone.
-    once = (
-        valid.withColumn("_digest", row_digest())
-        .withColumn("_revised", F.col("date_revised").cast("timestamp"))
-        .withWatermark("_revised", lateness)
-        .dropDuplicates(["_digest", "_revised"])
-    )
-    topics = once.select("_revised", F.explode(major_topic_names(F.col("mesh_headings"))).alias("topic"))
-    counted = topics.groupBy(F.window("_revised", "7 days"), "topic").agg(F.count(F.lit(1)).alias("cnt"))
-    return counted.select(
-        F.col("window.start").cast("timestamp_ntz").alias("week_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("week_end"),
-        "topic",
-        "cnt",
-    )
-
-
-def start_weekly_topic_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              lateness: str = "30 days", files_per_trigger: int = 4) -> StreamingQuery:
-    return (
-        weekly_topic_counts(citation_stream(spark, source, files_per_trigger), lateness)
-        .writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .start(out)
-    )
+from topicnet.streaming.ingest import citation_stream, clean_rows
+
+BASELINE_PREFIX = "cit_base_"
+
+
+def by_week(stream: DataFrame, lateness_days: int) -> DataFrame:
+    """Clean rows with ``week_start`` and whether they came ``late``; rows without a revision time have no week."""
+    week = F.date_trunc("week", F.col("date_revised"))
+    closes = week + F.make_dt_interval(days=F.lit(7 + lateness_days))
+    late = (F.col("loaded_at") >= closes) & ~F.col("file_name").startswith(BASELINE_PREFIX)
+    rows = clean_rows(stream).where(F.col("date_revised").isNotNull())
+    return rows.withColumns({"week_start": week.cast("date"), "late": late})
+
+
+def start_weekly_topic_counts(spark: SparkSession, source: str, occurrences: str, late: str, checkpoints: str,
+                              lateness_days: int = 30, files_per_trigger: int = 4) -> list[StreamingQuery]:
+    """Start two queries: topic occurrences of rows in time, and the late rows."""
+
+    def rows() -> DataFrame:
+        return by_week(citation_stream(spark, source, files_per_trigger), lateness_days)
+
+    topics = F.explode(major_topic_names(F.col("mesh_headings"))).alias("topic")
+    written = {
+        occurrences: rows().where(~F.col("late")).select("week_start", topics),
+        late: rows().where("late").drop("late"),
+    }
+    return [
+        df.writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{checkpoints}/{name}")
+        .start(path)
+        for name, (path, df) in zip(("occurrences", "late"), written.items())
+    ]
+
+
+def weekly_topic_counts(occurrences: DataFrame) -> DataFrame:
+    """(week_start, topic, cnt) from the occurrences written so far."""
+    return occurrences.groupBy("week_start", "topic").agg(F.count(F.lit(1)).alias("cnt"))
