@@ -45,7 +45,7 @@ def _entropy(url: Column) -> Column:
     letters = F.split(url, "")
 
     def part(letter: Column) -> Column:
-        p = (F.length(url) - F.length(F.replace(url, letter, F.lit("")))) / F.length(url)
+        p = (F.length(url) - F.length(F.replace(url, letter, F.lit("")))) / F.greatest(F.length(url), F.lit(1))
         return F.when(p > 0, -p * F.log2(p)).otherwise(0.0)
 
     return F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda total, letter: total + part(letter))
