@@ -105,7 +105,7 @@ def test_sources_come_near_their_targets(spark):
 
 def test_personal_data_by_pattern():
     # Made-up values.
-    text = "a@b.c_d@e.f x@y 1.2.3.4.5 300.1.1.1 no 4111 1111 1111 1111, +1 (555) 010-9999 " + "9" * 30_000
+    text = "a@b.c_d@e.f x@y 1.2.3.4.5 300.1.1.1 no 4111 1111 1111 1111, +1 (555) 010-9999 or " + "9" * 30_000
     assert [(text[a:b], kind) for a, b, kind in privacy.base_spans(text)] == [
         ("a@b.c", "email"), ("_d@e.f", "email"), ("1.2.3.4", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (555) 010-9999", "phone"),
     ]
