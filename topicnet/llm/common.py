@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicnet.storage import work_root
+from topicnet.storage import delete_tree, work_root
 
 # Words are runs of anything but ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -32,9 +33,23 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_root(spark)}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _written.paths = [*getattr(_written, "paths", []), path]
     return spark.read.schema(df.schema).parquet(path)
 
 
+_written = threading.local()
+
+
+def discard_stored(spark: SparkSession) -> None:
+    """Delete the tables that :func:`stored` has written in this thread so far.
+
+    For jobs of several steps: call it when everything built on those tables has been written elsewhere.
+    """
+    for path in getattr(_written, "paths", []):
+        delete_tree(spark, path)
+    _written.paths = []
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` stored with a column ``row``, a number of its own for every row."""
     return stored(df.withColumn("row", F.monotonically_increasing_id()))
