@@ -199,11 +199,13 @@ def group_near_duplicates(
         kind = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64()), "bits": pa.binary()})
         return pa.array(found, kind)
 
+    texts = F.struct(docs[text].alias("text")) if text not in (keep or docs.columns) else F.struct()
     rows = numbered(
         docs.select(
-            whole_row(docs, keep), docs[order].alias("id"), docs[text].alias("text"), sketched(docs[text]).alias("found")
-        ).select("doc", "id", "text", "found.*")
+            whole_row(docs, keep), docs[order].alias("id"), texts.alias("texts"), sketched(docs[text]).alias("found")
+        ).select("doc", "id", "texts.*", "found.*")
     )
+    content = F.col("text") if "text" in rows.columns else F.col("doc")[text].alias("text")
     copies = stored(
         rows.where("n_shingles > 0")
         .groupBy("digest")
@@ -217,13 +219,15 @@ def group_near_duplicates(
     members = clusters.join(copies.select("row", "n_shingles", "bits"), "row")
     weights = members.groupBy("key").agg(F.sum("n_shingles").alias("shingles"))
     members = stored(_in_blocks(members, weights, F.ceil(F.col("shingles") / CLUSTER_BLOCK)))
-    groups = _grouped(_linked(members.join(rows.select("row", "text"), "row"), similarity, size))
+    groups = _grouped(_linked(members.join(rows.select("row", content), "row"), similarity, size))
     roots = copies.select("digest", "row").join(groups, "row", "left")
     roots = roots.select("digest", F.coalesce("root", "row").alias("root"))
-    rooted = rows.drop("text", "bands", "bits").join(roots, "digest", "left").drop("digest")
+    # Only short rows go through these joins; the documents themselves come last.
+    rooted = rows.select("row", "id", "n_shingles", "digest").join(roots, "digest", "left").drop("digest")
     rooted = rooted.withColumn("root", F.coalesce("root", "row"))
     # Stored apart, so that Spark can split a large group's rows in the join.
     firsts = stored(rooted.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")))
-    return rooted.join(firsts, "root").select(
-        "doc", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
+    found = rooted.join(firsts, "root").select(
+        "row", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
+    return rows.select("row", "doc").join(found, "row").drop("row")
