@@ -105,16 +105,24 @@ def revealing_terms(docs: DataFrame, text: str, beside: DataFrame, min_contexts:
     Contexts that read the same, as in copies of a document, count once. A
     term's frequency is the number of documents with it, over the whole corpus.
     """
+    total = F.lit(float(max(docs.count(), 2)))
+
+    def reveals(documents: str) -> Column:
+        often = F.greatest(documents, "contexts")
+        shared = F.log(F.col("contexts") * total / (F.col("value_contexts") * often))
+        information = F.log(total / F.col("value_contexts"))
+        return (information > 0) & (shared >= share * information)
+
     values = beside.groupBy("value").agg(F.countDistinct("context").alias("value_contexts"))
     pairs = beside.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= min_contexts).join(values, "value"))
+    pairs = pairs.where(F.col("contexts") >= min_contexts).join(values, "value")
+    # A term is in at least as many documents as have it beside any value; this rules out common words early.
+    near = beside.groupBy("term").agg(F.countDistinct("row").alias("near_documents"))
+    pairs = stored(pairs.join(near, "term").where(reveals("near_documents")))
     terms = F.array_distinct(F.split(F.lower(docs[text]), NOT_IN_TERMS))
-    spread = docs.select(F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term")
-    spread = spread.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    total = F.lit(float(max(docs.count(), 2)))
-    shared = F.log(F.col("contexts") * total / (F.col("value_contexts") * F.greatest("documents", "contexts")))
-    information = F.log(total / F.col("value_contexts"))
-    return pairs.join(spread, "term").where((information > 0) & (shared >= share * information)).select("value", "term")
+    found = docs.select(F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term")
+    found = found.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    return pairs.join(found, "term").where(reveals("documents")).select("value", "term")
 
 
 def find_personal_data(
