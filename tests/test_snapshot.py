@@ -65,21 +65,30 @@ def test_merging_one_delivery_at_a_time_in_any_order_gives_the_fold(spark):
         table = SnapshotTable(spark, f"{work_root(spark)}/test-snapshot-{uuid.uuid4().hex}")
         for kind, name, rows in order:
             if kind == "cit":
-                table.merge(name, citations=frame(spark, rows, CITATION))
+                table.merge(citations=frame(spark, rows, CITATION))
             else:
-                table.merge(name, deletions=frame(spark, rows, DELETION))
+                table.merge(deletions=frame(spark, rows, DELETION))
         assert topics_of(table.current()) == expected_current()
 
 
 def test_merging_a_delivery_again_changes_nothing(spark):
     table = SnapshotTable(spark, f"{work_root(spark)}/test-snapshot-{uuid.uuid4().hex}")
-    name, rows = next(iter(DELIVERIES.items()))
-    assert table.merge(name, citations=frame(spark, rows, CITATION))
+    rows = DELIVERIES["cit_base_0001.xml"]
+    table.merge(citations=frame(spark, rows, CITATION))
     before = sorted(map(str, table.current().collect()))
-    assert not table.merge(name, citations=frame(spark, rows, CITATION))
+    assert before
+    table.merge(citations=frame(spark, rows, CITATION))
     assert sorted(map(str, table.current().collect())) == before
 
 
+def test_rows_and_notices_of_one_file_can_be_merged_separately(spark):
+    table = SnapshotTable(spark, f"{work_root(spark)}/test-snapshot-{uuid.uuid4().hex}")
+    rows = DELIVERIES["cit_base_0001.xml"]
+    table.merge(citations=frame(spark, rows, CITATION))
+    table.merge(deletions=frame(spark, [(3, ts(30), "cit_base_0001.xml")], DELETION))
+    assert topics_of(table.current()) == {1: ["a"], 2: ["b"], 4: ["d"]}
+
+
 def test_output_keeps_delivered_columns(spark):
     cit, dels = all_rows(spark)
     assert current_snapshot(cit, dels).schema == CITATION

@@ -19,7 +19,7 @@ from topicnet.plans.network import TopicNetwork, names_of
 from topicnet.schemas import PATH_REQUEST
 from topicnet.sources.citations import read_citations, read_deletions
 from topicnet.sources.records import citation_records
-from topicnet.sources.snapshot import SnapshotTable, as_state, fold_state
+from topicnet.sources.snapshot import SnapshotTable
 from topicnet.storage import VersionedTable, file_fingerprint, work_root
 
 
@@ -37,16 +37,13 @@ def current_citation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All deliveries and notices are folded in one pass (the fold is the same
     as merging them one delivery at a time, see :mod:`topicnet.sources.snapshot`),
-    and the result is committed as a version that lists every delivery file it
-    covers, so later merges of those files are no-ops.
+    and the result is committed as a version that later deliveries can be merged into.
     """
     table = snapshot_table(spark, data_dir)
     if not table.table.is_committed():
         citations = read_citations(spark, f"{data_dir}/citations.parquet")
         deletions = read_deletions(spark, f"{data_dir}/deleted_citations.parquet")
-        names = sorted(r["file_name"] for r in
-                       citations.select("file_name").unionByName(deletions.select("file_name")).distinct().collect())
-        table.table.write(fold_state(as_state(citations, deletions)), meta={"applied": names})
+        table.merge(citations, deletions)
     return table.current()
 
 

@@ -97,42 +97,35 @@ class SnapshotTable:
     """Stored per-article state, updated by merging deliveries and notices.
 
     Each merge folds the stored state with the new rows and commits a new
-    version; the list of applied batch names travels with each version so a
-    batch that was already merged is skipped on replay. A merge that stops
-    midway leaves the previous version in force and can simply be run again.
+    version. Merging the same rows again changes nothing, so nothing has to be
+    remembered about what was merged: a merge that stops midway leaves the
+    previous version in force and can simply be run again. One job may merge
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = VersionedTable(spark, path)
 
-    def applied(self) -> set[str]:
-        return set(self.table.meta().get("applied", [])) if self.table.is_committed() else set()
-
     def state(self) -> DataFrame | None:
         return self.table.read() if self.table.is_committed() else None
 
-    def merge(self, batch_name: str, citations: DataFrame | None = None,
-              deletions: DataFrame | None = None) -> bool:
-        """Merge one delivery of rows and/or notices; False when it had been merged already."""
-        return self.merge_state(batch_name, as_state(citations, deletions, self.row_type()))
+    def merge(self, citations: DataFrame | None = None, deletions: DataFrame | None = None) -> None:
+        """Merge delivered rows, deletion notices, or both."""
+        self.merge_state(as_state(citations, deletions, self.row_type()))
 
     def row_type(self):
         from topicnet.schemas import CITATION
 
         return _state_row_type(self.spark.createDataFrame([], CITATION))
 
-    def merge_state(self, batch_name: str, incoming: DataFrame) -> bool:
-        """Merge rows already in the state layout (``pmid``, ``row``, ``deleted_at``)."""
-        done = self.applied()
-        if batch_name in done:
-            return False
+    def merge_state(self, incoming: DataFrame, meta: dict | None = None) -> None:
+        """Merge rows already in the state layout (``pmid``, ``row``, ``deleted_at``); ``meta`` goes with the version."""
         current = self.state()
         merged = incoming.select(*STATE_COLUMNS)
         if current is not None:
             merged = current.select(*STATE_COLUMNS).unionByName(merged)
-        self.table.write(fold_state(merged), meta={"applied": sorted(done | {batch_name})})
-        return True
+        self.table.commit(fold_state(merged), meta)
 
     def current(self) -> DataFrame:
         return current_rows(self.table.read())

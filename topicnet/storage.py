@@ -4,23 +4,28 @@ Intermediate and final tables are written as Parquet under a work folder in the
 cluster's shared checkpoint location (``spark.checkpoint.dir``). A table is a
 folder of numbered versions; a version counts once Spark has written its
 ``_SUCCESS`` marker, and readers always take the newest committed version.
-Writing a new version therefore replaces a table atomically without deleting
-anything, and a job that stops half way leaves the previous version in force.
+Writing a new version therefore replaces a table atomically, and a job that
+stops half way leaves the previous version in force. Each version's folder has
+a name of its own, so two jobs writing one table at once never mix their rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION_PREFIX = "v"
+_VERSION = re.compile(r"v(\d{8,})(-[0-9a-f]+)?")
 # Part of every stored stage's folder name; raised whenever the meaning of a
 # stored stage changes, so tables written by older code are not reused.
-STAGE_FORMAT = 4
-_VERSION_DIGITS = 8
+STAGE_FORMAT = 5
+# Versions that a writer leaves of those it wrote itself; readers may still be on the older ones.
+VERSIONS_KEPT = 3
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,15 +80,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the paths, sizes and modification times of input files."""
+    """Short hash of the path, size and modification time of every input file, nested ones included."""
     parts = []
     for p in paths:
-        fs, hpath = _fs(spark, p)
-        if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            parts.append(f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|"
-                         f"{summary.getFileCount()}|{status.getModificationTime()}")
+        if exists(spark, p):
+            # Only the listing is read, not the files' content.
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+            one = F.xxhash64("path", "length", "modificationTime")
+            parts.append("|".join(map(str, files.agg(F.count(one), F.bit_xor(one)).first())))
         else:
             parts.append(f"{p}|missing")
     parts.append(f"format={STAGE_FORMAT}")
@@ -116,10 +120,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[str] = []
 
     def _versions(self) -> list[str]:
-        return [d for d in list_dirs(self.spark, self.path)
-                if d.startswith(_VERSION_PREFIX) and d[1:].isdigit()]
+        found = [m for m in map(_VERSION.fullmatch, list_dirs(self.spark, self.path)) if m]
+        return [m[0] for m in sorted(found, key=lambda m: (int(m[1]), m[0]))]
 
     def latest_path(self) -> str | None:
         for name in reversed(self._versions()):
@@ -144,9 +149,16 @@ class VersionedTable:
 
     def write(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version and return it read back from storage."""
+        return self.spark.read.parquet(self.commit(df, meta, partition_by))
+
+    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the next version and return its folder.
+
+        Of the versions written through this object, all but the last few are deleted.
+        """
         versions = self._versions()
-        nxt = int(versions[-1][1:]) + 1 if versions else 1
-        target = f"{self.path}/{_VERSION_PREFIX}{nxt:0{_VERSION_DIGITS}d}"
+        nxt = int(_VERSION.fullmatch(versions[-1])[1]) + 1 if versions else 1
+        target = f"{self.path}/v{nxt:08d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -157,7 +169,10 @@ class VersionedTable:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        self._written.append(target)
+        while len(self._written) > VERSIONS_KEPT:
+            delete_tree(self.spark, self._written.pop(0))
+        return target
 
     def get_or_build(self, build, meta_fn=None) -> DataFrame:
         """Read the committed table, or build and store it first."""
