@@ -19,27 +19,38 @@ VECTOR_BLOCK, QUERY_BLOCK = 4_096, 2_048
 FIRST_DEPTH = 16
 
 
-def threshold_search(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int):
+def sorted_lists(vectors: np.ndarray) -> np.ndarray:
+    """Each dimension's vectors by ascending value, a column for each; then the same lists from their other ends."""
+    order = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
+    return np.hstack([order, order[::-1]])
+
+
+def threshold_search(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray, k: int):
     """(ids, scores) of the ``k`` best vectors, ties by smaller id, without the vector ``own``.
 
-    ``order`` has each dimension's vectors by ascending value, a column for each dimension.
+    ``lists`` are the :func:`sorted_lists` of ``vectors``. The search also ends when every vector has been met.
     """
     n, used = len(ids), np.flatnonzero(query)
-    lists = np.where(query[used] > 0, order[::-1, used], order[:, used])
-    met, found, scores = np.zeros(n, bool), np.zeros(0, int), np.zeros(0)
-    depth = FIRST_DEPTH if len(used) else n
+    ends = used + np.where(query[used] > 0, len(query), 0)
+    unmet, found, scores = np.ones(n, bool), np.zeros(0, int), np.zeros(0)
+    start, depth = 0, FIRST_DEPTH
     while True:
+        reached = lists[start:depth].take(ends, axis=1)
         new = np.zeros(n, bool)
-        new[lists[:depth]] = True
-        new = np.flatnonzero(new & ~met if len(used) else ~met)
-        met[new] = True
+        new[reached] = True
+        # A query of zeros has no list to go down and scores every vector the same.
+        new = np.flatnonzero(new & unmet if len(used) else unmet)
+        unmet[new] = False
         new = new[ids[new] != own]
         found, scores = np.append(found, new), np.append(scores, vectors[new] @ query)
+        if len(found) > k:
+            high = scores >= np.partition(scores, -k)[-k]
+            found, scores = found[high], scores[high]
         best = np.lexsort((ids[found], -scores))[:k]
         found, scores = found[best], scores[best]
-        if depth >= n or len(found) == k and scores[-1] > query[used] @ vectors[lists[depth - 1], used]:
+        if not unmet.any() or len(found) == k and scores[-1] > query[used] @ vectors[reached[-1], used]:
             return ids[found], scores
-        depth *= 2
+        start, depth = depth, depth * 2
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -73,9 +84,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         if len(block) and len(asked):
             width = max(len(v) for table in (block, asked) for v in table["vector"])
             ids, matrix = block["vec_id"].to_numpy(), _matrix(block["vector"], width)
-            order = np.argsort(matrix, axis=0, kind="stable")
+            lists = sorted_lists(matrix)
             for own, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], width)):
-                found, scores = threshold_search(query, own, ids, matrix, order, k)
+                found, scores = threshold_search(query, own, ids, matrix, lists, k)
                 out["query_id"] += [own] * len(found)
                 out["vec_id"] += found.tolist()
                 out["score"] += scores.astype(np.int64).tolist()
