@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from helpers import as_dict, network_of
 from topicnet.operators import cooccur as co
 from topicnet.plans import analysis as an
-from topicnet.sources.records import item_records
+from topicnet.sources.records import item_records, order_part_records
 
 
 def pairs_of(net):
@@ -110,7 +110,7 @@ def test_item_records_spread_long_records_over_pieces(spark, piece):
     lines = [(r, t) for r, labels in LONG_RECORDS for t in labels] + [(9, None), (2, "a")]
     df = spark.createDataFrame(lines, "k long, t string")
     rec = item_records(df, "k", F.col("t"), piece=piece)
-    sizes = rec.topics.groupBy("record").agg(F.max(F.size("topics")).alias("largest")).collect()
+    sizes = rec.topics.groupBy("record").agg(F.max(F.size("labels")).alias("largest")).collect()
     if piece < 100:
         assert all(r.largest <= 3 * piece for r in sizes)
     got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(rec.topics, piece).collect()}
@@ -142,7 +142,35 @@ def test_hot_record_with_a_third_of_all_lines(spark):
     rows = [(1, hot)] + rest
     lines = spark.createDataFrame([(r, t) for r, labels in rows for t in labels], "k long, t string")
     rec = item_records(lines, "k", F.col("t"))
-    hot_rows = rec.topics.where(F.col("record") == 1).select(F.size("topics").alias("n"), "pieces").collect()
-    assert {r.pieces for r in hot_rows} == {2} and sum(r.n for r in hot_rows) == 1000
+    hot_labels = rec.topics.where(F.col("record") == 1).select(F.inline("labels"))
+    assert hot_labels.agg(F.sum("cnt")).first()[0] == 1000
     got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(rec.topics).collect()}
     assert got == multiplicity_pairs(rows)
+
+
+def test_a_million_copies_of_one_line_cost_one_label(spark):
+    copies = 1_000_000
+    lines = spark.range(copies).select(F.lit(1).alias("k"), F.lit("p").alias("t"))
+    lines = lines.unionByName(spark.createDataFrame([(1, "q"), (2, "p")], "k int, t string"))
+    rec = item_records(lines, "k", F.col("t"))
+    assert rec.topics.select(F.sum(F.size("labels"))).first()[0] == 3
+    got = {(r.topic_a, r.topic_b): r.cnt for r in co.pair_frequency(rec.topics).collect()}
+    assert got == {("p", "p"): copies * (copies - 1) // 2, ("p", "q"): copies}
+    assert as_dict(co.topic_frequency(rec.topics), "topic", "cnt") == {"p": copies + 1, "q": 1}
+
+
+def test_labels_are_dealt_by_content(spark):
+    labels = [f"p{i % 300:04d}" for i in range(700)]
+    found = []
+    for order in (labels, labels[::-1]):
+        lines = spark.createDataFrame([(1, t) for t in order], "k long, t string").repartition(3)
+        rec = item_records(lines, "k", F.col("t"), piece=50)
+        found.append({r.piece: [tuple(x) for x in r.labels] for r in rec.topics.collect()})
+    assert found[0] == found[1] and len(found[0]) > 1
+
+
+def test_part_keys_of_seven_digits_stay_apart(spark):
+    lines = spark.createDataFrame([(1, 1234567), (1, 1234568), (1, 99)], "l_orderkey long, l_partkey long")
+    pairs = co.pair_frequency(order_part_records(lines).topics).collect()
+    assert {(r.topic_a, r.topic_b, r.cnt) for r in pairs} == {
+        ("0000099", "1234567", 1), ("0000099", "1234568", 1), ("1234567", "1234568", 1)}

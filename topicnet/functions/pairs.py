@@ -46,6 +46,30 @@ def cross_pairs(first: Column, second: Column, left: str = "topic_a", right: str
     )
 
 
+def counted_pairs(labels: Column) -> Column:
+    """The position pairs of a list given as its different labels with their counts, each pair once with its number.
+
+    ``labels`` is an array of (topic, cnt) in ascending order of topic. Labels found m and n times make m * n
+    pairs, and a label found m times makes m * (m - 1) / 2 loops; so copies cost nothing.
+    """
+    def pair(x: Column, y: Column, count: Column) -> Column:
+        return F.struct(x["topic"].alias("topic_a"), y["topic"].alias("topic_b"), count.alias("cnt"))
+
+    loops = F.transform(F.filter(labels, lambda x: x["cnt"] > 1),
+                        lambda x: pair(x, x, F.shiftright(x["cnt"] * (x["cnt"] - 1), 1)))
+    others = F.transform(labels, lambda x, i: F.transform(
+        F.slice(labels, i + 2, F.size(labels)), lambda y: pair(x, y, x["cnt"] * y["cnt"])))
+    return F.concat(loops, F.flatten(others))
+
+
+def counted_cross_pairs(first: Column, second: Column) -> Column:
+    """The pairs between two lists of (topic, cnt) that share no topic, each once with its number."""
+    return F.flatten(F.transform(first, lambda x: F.transform(second, lambda y: F.struct(
+        F.least(x["topic"], y["topic"]).alias("topic_a"),
+        F.greatest(x["topic"], y["topic"]).alias("topic_b"),
+        (x["cnt"] * y["cnt"]).alias("cnt")))))
+
+
 def list_pieces(topics: Column, piece: int = LIST_PIECE) -> Column:
     """The list cut into consecutive pieces of at most ``piece`` labels (one piece when short)."""
     n = F.size(topics)

@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicnet.functions.pairs import LIST_PIECE, cross_pairs, list_pieces, position_pairs
+from topicnet.functions.pairs import (
+    LIST_PIECE,
+    counted_cross_pairs,
+    counted_pairs,
+    cross_pairs,
+    list_pieces,
+    position_pairs,
+)
 
 
 def assignments(topics: DataFrame, record: str = "record") -> DataFrame:
     """One row per topic occurrence: (record, topic); repeats are kept."""
+    if "labels" in topics.columns:
+        counted = topics.select(record, F.inline("labels"))
+        return counted.select(record, F.explode(F.array_repeat("topic", F.col("cnt").cast("int"))).alias("topic"))
     return topics.select(F.col(record), F.explode("topics").alias("topic"))
 
 
 def topic_frequency(topics: DataFrame) -> DataFrame:
     """(topic, cnt): occurrences over all lists; partial counts before the shuffle."""
+    if "labels" in topics.columns:
+        return topics.select(F.inline("labels")).groupBy("topic").agg(F.sum("cnt").alias("cnt"))
     return assignments(topics).groupBy("topic").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -23,43 +35,34 @@ def frequency_of_frequency(freq: DataFrame) -> DataFrame:
     return freq.groupBy(F.col("cnt").alias("dist")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def list_rows(topics: DataFrame, piece: int = LIST_PIECE, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(record, piece, pieces, topics, *keep): every label list as pieces of at most about ``piece`` labels.
+def piece_pairs(pieces: DataFrame, labels: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(first, second, *keep): the lists of every two pieces of one record.
 
-    ``topics`` holds one row per record, or, when it carries ``piece`` and
-    ``pieces`` columns, rows that are already pieces of their record's list
-    (see :func:`topicnet.sources.records.item_records`). A whole row's list
-    longer than ``piece`` is cut inside its row, without a shuffle. ``keep``
-    names columns of the record that travel with every piece.
+    ``pieces`` has a row for each piece with its number ``piece`` out of ``pieces``. The join key names both
+    pieces, so each key holds one row of either side and one record spreads over as many tasks as it has piece pairs.
     """
-    if "pieces" in topics.columns:
-        return topics.select("record", "piece", "pieces", "topics", *keep)
-    cut = topics.select("record", *keep, F.posexplode(list_pieces(F.col("topics"), piece)).alias("piece", "part"),
-                        F.ceil(F.size("topics") / F.lit(piece)).cast("int").alias("pieces"))
-    return cut.select("record", "piece", F.greatest("pieces", F.lit(1)).alias("pieces"),
-                      F.col("part").alias("topics"), *keep)
+    long = pieces.where(F.col("pieces") > 1)
+    later = F.explode(F.sequence(F.col("piece") + 1, F.col("pieces") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.col("piece") - 1))
+    first = long.where(F.col("piece") < F.col("pieces") - 1).select(
+        "record", F.col("piece").alias("p1"), later.alias("p2"), F.col(labels).alias("first"), *keep)
+    second = long.where(F.col("piece") > 0).select(
+        "record", earlier.alias("p1"), F.col("piece").alias("p2"), F.col(labels).alias("second"))
+    return first.join(second, ["record", "p1", "p2"]).select("first", "second", *keep)
 
 
 def pair_occurrences(topics: DataFrame, piece: int = LIST_PIECE, keep: tuple[str, ...] = ()) -> DataFrame:
     """(*keep, topic_a, topic_b): one row per position pair i < j of every record's list.
 
-    Pairs inside a piece come from the row that holds it. Pairs across two
-    pieces of one record come from a join of the pieces of records that have
-    more than one: only long records take part, and a very long record gives
-    many piece pairs that the join spreads over tasks instead of expanding
-    the whole record inside one. ``keep`` names record columns (such as a
-    group key) copied onto every pair.
+    ``topics`` holds one list per record. A list longer than ``piece`` is cut inside its row. Pairs inside a piece
+    come from the row that holds it, pairs across two pieces from a join in which only long records take part.
+    ``keep`` names record columns (such as a group key) copied onto every pair.
     """
-    rows = list_rows(topics, piece, keep)
-    inside = rows.select(*keep, F.inline(position_pairs(F.col("topics"))))
-    long = rows.where(F.col("pieces") > 1).select("record", "piece", "topics", *keep)
-    first = long.select("record", F.col("piece").alias("p1"), F.col("topics").alias("t1"), *keep)
-    second = long.select("record", F.col("piece").alias("p2"), F.col("topics").alias("t2"))
-    across = (
-        first.join(second, "record")
-        .where(F.col("p1") < F.col("p2"))
-        .select(*keep, F.inline(cross_pairs(F.col("t1"), F.col("t2"))))
-    )
+    rows = topics.select(
+        "record", *keep, F.posexplode(list_pieces(F.col("topics"), piece)).alias("piece", "part"),
+        F.ceil(F.size("topics") / F.lit(piece)).cast("int").alias("pieces"))
+    inside = rows.select(*keep, F.inline(position_pairs(F.col("part"))))
+    across = piece_pairs(rows, "part", keep).select(*keep, F.inline(cross_pairs(F.col("first"), F.col("second"))))
     return inside.unionByName(across)
 
 
@@ -68,9 +71,15 @@ def pair_frequency(topics: DataFrame, piece: int = LIST_PIECE) -> DataFrame:
 
     Pairs are produced inside each record's task and combined per task before
     the shuffle, so a very frequent pair costs one shuffled row per task.
+    Records with counted ``labels`` (see :func:`topicnet.sources.records.item_records`)
+    give each pair of different labels once, with its weight.
     """
-    pairs = pair_occurrences(topics, piece)
-    return pairs.groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("cnt"))
+    if "labels" not in topics.columns:
+        pairs = pair_occurrences(topics, piece)
+        return pairs.groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("cnt"))
+    inside = topics.select(F.inline(counted_pairs(F.col("labels"))))
+    across = piece_pairs(topics, "labels").select(F.inline(counted_cross_pairs(F.col("first"), F.col("second"))))
+    return inside.unionByName(across).groupBy("topic_a", "topic_b").agg(F.sum("cnt").alias("cnt"))
 
 
 def postings(topics: DataFrame, record: str = "record") -> DataFrame:

@@ -65,7 +65,7 @@ class TopicNetwork:
         return VersionedTable(self.spark, f"{self.base}/{name}")
 
     def topics(self) -> DataFrame:
-        """(record, topics) of records with at least one topic."""
+        """The label lists of records with at least one topic (see :class:`Records`)."""
         return self._stage("topics", lambda: self.make_records().topics)
 
     def records(self) -> int:

@@ -20,14 +20,12 @@ from topicnet.functions.topics import major_topic_names
 class Records:
     """Label lists per record and the number of records, labelled or not."""
 
-    # record BIGINT, topics ARRAY<STRING>, no null or empty list; one row per
-    # record, or several rows per record numbered by ``piece`` (0 .. pieces-1).
+    # record BIGINT, topics ARRAY<STRING>, no null or empty list; one row per record.
+    # Or record, piece, pieces, labels ARRAY<STRUCT<topic, cnt>>: different labels with their
+    # counts, in one or several rows per record numbered by ``piece`` (0 .. pieces-1).
     topics: DataFrame
     total: DataFrame   # one row: records BIGINT
 
-    def total_value(self) -> int:
-        return int(self.total.first()["records"])
-
 
 def article_topics(current: DataFrame) -> DataFrame:
     """(pmid, topics) of current articles that have at least one major topic."""
@@ -55,29 +53,25 @@ def item_records(lines: DataFrame, record: str, item: F.Column, keep: F.Column |
     """Records of a transactions-and-items table: one label per kept line.
 
     A repeated line repeats its label. Records are all distinct record keys,
-    also those without a kept line. A record's labels are gathered into
-    sorted lists of about ``piece`` labels at most: a record with more kept
-    lines is spread over ``ceil(lines / piece)`` rows (``piece`` numbers
-    them, ``pieces`` says how many there are), its lines dealt out by a hash
-    of their position in the scan, so even a record holding a large share of
-    all lines, or many copies of one line, is gathered by many tasks. The
-    line counts per record are a partial aggregate; only records above
-    ``piece`` lines are joined back, a table that adaptive execution
-    broadcasts when its measured size allows.
+    also those without a kept line. Labels are counted within their record
+    first, so copies of a line cost one row for each task that reads them. A
+    record's different labels are then gathered into sorted lists of about
+    ``piece`` at most: a record with more of them is spread over several
+    rows (``piece`` numbers them, ``pieces`` says how many there are) by a
+    hash of the label, so a repeated task deals them out the same way.
     """
     kept = lines if keep is None else lines.where(keep)
     labels = kept.select(F.col(record).alias("record"), item.alias("topic")).where(F.col("topic").isNotNull())
-    long = labels.groupBy("record").agg(F.count(F.lit(1)).alias("_lines")).where(F.col("_lines") > piece)
-    pieces = F.coalesce(F.ceil(F.col("_lines") / F.lit(piece)).cast("int"), F.lit(1))
+    counted = labels.groupBy("record", "topic").agg(F.count(F.lit(1)).alias("cnt"))
+    long = counted.groupBy("record").agg(F.count(F.lit(1)).alias("_labels")).where(F.col("_labels") > piece)
     dealt = (
-        labels.join(long, "record", "left")
-        .withColumn("pieces", pieces)
-        .withColumn("piece", F.when(F.col("pieces") == 1, F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("pieces")).cast("int")))
+        counted.join(long, "record", "left")
+        .withColumn("pieces", F.coalesce(F.ceil(F.col("_labels") / F.lit(piece)).cast("int"), F.lit(1)))
+        .withColumn("piece", F.pmod(F.xxhash64("topic"), F.col("pieces")).cast("int"))
     )
-    topics = dealt.groupBy("record", "piece", "pieces").agg(F.sort_array(F.collect_list("topic")).alias("topics"))
+    gathered = F.sort_array(F.collect_list(F.struct("topic", "cnt"))).alias("labels")
     total = lines.agg(F.countDistinct(record).alias("records"))
-    return Records(topics=topics.select("record", "piece", "pieces", "topics"), total=total)
+    return Records(topics=dealt.groupBy("record", "piece", "pieces").agg(gathered), total=total)
 
 
 def order_part_records(lineitem: DataFrame) -> Records:
