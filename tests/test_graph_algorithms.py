@@ -130,9 +130,9 @@ def test_message_passing_resumes_from_stored_round(spark):
     v, e = vertices_of(spark, range(15)), edges_of(spark, chain)
     st = store(spark, "mp-resume")
     average_path(v, e, st, rounds=3)
-    assert st.last()[0] == 3
+    assert [k for k, _ in st._committed()] == [0, 1, 2, 3]
     resumed = as_dict(average_path(v, e, st, rounds=10), "id", "avg_path")
-    direct = as_dict(average_path(v, e, store(spark, "mp-direct"), rounds=10, every=1), "id", "avg_path")
+    direct = as_dict(average_path(v, e, store(spark, "mp-direct"), rounds=10), "id", "avg_path")
     assert resumed == pytest.approx(direct)
 
 

@@ -2,6 +2,9 @@
 
 import os
 
+from helpers import network_of
+from topicnet.plans import analysis as an
+from topicnet.plans.citations import xml_network
 from topicnet.sources.xml import read_citation_xml, xml_major_topics
 
 # Made-up citation records: a single heading, no heading list, a heading that is
@@ -30,3 +33,13 @@ def test_major_topics_from_xml(spark, tmp_path):
     records = read_citation_xml(spark, str(tmp_path))
     got = {r.pmid: list(r.topics) for r in xml_major_topics(records).collect()}
     assert got == {1: ["x"], 4: ["b ", "a"]}
+
+
+def test_network_from_xml_equals_the_network_of_its_lists(spark, tmp_path):
+    with open(os.path.join(tmp_path, "citations.xml"), "w", encoding="utf-8") as f:
+        f.write(XML)
+    found = xml_network(spark, str(tmp_path), threshold=0)
+    same = network_of(spark, [(1, ["x"]), (2, None), (3, None), (4, ["b ", "a"])], threshold=0)
+    assert found.records() == same.records() == 4
+    for table in (an.topic_frequency, an.topic_vertex_ids, an.chi_square_edges, an.significant_edges_named):
+        assert sorted(table(found).collect()) == sorted(table(same).collect())

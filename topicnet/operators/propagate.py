@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def average_path(vertices: DataFrame, edges: DataFrame, store, rounds: int = 10, every: int = 2) -> DataFrame:
+def average_path(vertices: DataFrame, edges: DataFrame, store, rounds: int = 10) -> DataFrame:
     """(id, avg_path) after ``rounds`` rounds of average-path message passing.
 
     Every vertex starts at 0. In each round a vertex with in-edges takes the
     mean, over its in-edges ``s -> v`` (one message per edge, loops included),
     of ``1 + value(s)`` from the previous round; a vertex without in-edges
     takes 0. Messages are averaged with a partial aggregate, so a vertex with
-    many in-edges is combined before the shuffle. Every ``every``-th round
-    (and the last) is stored; a round reads the previous values only once,
-    so the rounds in between run in the same job without recomputation, and
-    a stopped run continues from the newest stored round.
+    many in-edges is combined before the shuffle. Each round is stored, and a
+    stopped run continues from the last completed one.
     """
     ids = vertices.select("id")
     arcs = edges.select("src", "dst")
@@ -32,7 +30,6 @@ def average_path(vertices: DataFrame, edges: DataFrame, store, rounds: int = 10,
             .groupBy(F.col("dst").alias("id"))
             .agg(F.avg(F.col("value") + F.lit(1.0)).alias("next"))
         )
-        values = ids.join(incoming, "id", "left").select("id", F.coalesce("next", F.lit(0.0)).alias("value"))
-        if k % every == 0 or k == rounds:
-            values = store.save(k, values)
+        found = ids.join(incoming, "id", "left").select("id", F.coalesce("next", F.lit(0.0)).alias("value"))
+        values = store.save(k, found)
     return values.select("id", F.col("value").alias("avg_path"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from topicnet.operators import cooccur as co
 from topicnet.operators import graph as g
+from topicnet.operators import paths as bfs
 from topicnet.operators import triangles as tri
 from topicnet.operators.summary import distribution_summary
 from topicnet.plans.network import TopicNetwork, names_of
 
-# Texts looked up by the topic search, as in the original study.
+# Texts looked up by the topic search by default.
 SEARCH_PATTERNS = ["Conotoxins", "Sodium Channel", "Antagonists"]
 # Degree above which a topic counts as a general, hub topic.
 HUB_BOUND = 2000
@@ -293,3 +294,36 @@ def avg_path_summary(net: TopicNetwork) -> DataFrame:
     )
     return row.select(F.col("n").cast("long"), F.col("mean").cast("double"), F.col("stddev").cast("double"),
                       F.col("min").cast("double"), F.col("max").cast("double"), F.col("positive").cast("long"))
+
+
+def paths_between(net: TopicNetwork, start: str, target: str, directed: bool = True, max_len: int = 10) -> DataFrame:
+    """(length, path): all shortest paths from one named topic to another over significant edges.
+
+    Empty when a name is unknown or the target is not reached within ``max_len`` edges.
+    """
+    names = names_of(net.vertices())
+    first = names.where(F.col("topic") == F.lit(start)).select(F.lit(1).alias("request_id"), F.col("id").alias("start"))
+    last = names.where(F.col("topic") == F.lit(target)).select(F.lit(1).alias("request_id"), F.col("id").alias("target"))
+    arcs = (bfs.directed_arcs if directed else bfs.undirected_arcs)(net.significant_edges())
+    return bfs.shortest_paths(arcs, first.join(last, "request_id"), names, max_len).select("length", "path")
+
+
+def main_distances(net: TopicNetwork, sources: DataFrame) -> DataFrame:
+    """Totals of the undirected distances from each source inside the main significant component."""
+    return bfs.distance_totals(bfs.undirected_arcs(net.main_subgraph()), sources)
+
+
+def mean_distance(net: TopicNetwork) -> DataFrame:
+    """Exact mean and largest undirected distance inside the main significant component.
+
+    One breadth-first search per vertex of the component, all run together;
+    the work and the distance table grow with the square of the component.
+    """
+    inside = net.largest_component_ids("significant")
+    n = inside.count()
+    totals = main_distances(net, inside.select(F.col("id").alias("key"), "id")).agg(
+        F.sum("total").alias("total"), F.sum("reached").alias("pairs"), F.max("farthest").alias("diameter")
+    ).first()
+    mean = None if n <= 1 or not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
+    row = {"vertices": n, "mean_distance": mean, "diameter": int(totals["diameter"] or 0)}
+    return one_row(net, row, "vertices long, mean_distance double, diameter int")

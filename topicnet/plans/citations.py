@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from topicnet.functions.topics import major_topic_names, qualifier_only_major_positions
 from topicnet.operators import cooccur as co
 from topicnet.operators import paths as bfs
+from topicnet.operators.significance import DEFAULT_THRESHOLD
 from topicnet.plans import analysis as an
 from topicnet.plans.network import TopicNetwork, names_of
 from topicnet.schemas import PATH_REQUEST
 from topicnet.sources.citations import read_citations, read_deletions
 from topicnet.sources.records import citation_records
 from topicnet.sources.snapshot import SnapshotTable
+from topicnet.sources.xml import read_citation_xml, xml_records
 from topicnet.storage import VersionedTable, file_fingerprint, work_root
 
 
@@ -47,14 +49,24 @@ def current_citation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current()
 
 
-def network(spark: SparkSession, data_dir: str) -> TopicNetwork:
-    """The citation topic network of the current articles."""
+def network(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> TopicNetwork:
+    """The citation topic network of the current articles.
+
+    Its significant graph keeps the edges that score above ``threshold``; the functions of
+    :mod:`topicnet.plans.analysis` take it with their own parameters.
+    """
     return TopicNetwork.open(
         spark, "citations", _inputs(data_dir),
-        lambda: citation_records(current_citation_snapshot(spark, data_dir)),
+        lambda: citation_records(current_citation_snapshot(spark, data_dir)), threshold,
     )
 
 
+def xml_network(spark: SparkSession, path: str, threshold: float = DEFAULT_THRESHOLD) -> TopicNetwork:
+    """The topic network of the citation files in XML under ``path``; every record in them counts."""
+    return TopicNetwork.open(
+        spark, "xml_citations", [path], lambda: xml_records(read_citation_xml(spark, path)), threshold)
+
+
 def article_major_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return network(spark, data_dir).topics().withColumnRenamed("record", "pmid")
 
@@ -462,26 +474,9 @@ def approx_average_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_clustering_estimate(net.significant_edges(), net.degrees("significant"))
 
 
-def _main_distances(net: TopicNetwork, sources: DataFrame) -> DataFrame:
-    arcs = bfs.undirected_arcs(net.main_subgraph())
-    return bfs.distance_totals(arcs, sources)
-
-
 def mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact mean and largest undirected distance inside the main significant component.
-
-    One breadth-first search per vertex of the component, all run together;
-    the work and the distance table grow with the square of the component.
-    """
-    net = network(spark, data_dir)
-    inside = net.largest_component_ids("significant")
-    n = inside.count()
-    totals = _main_distances(net, inside.select(F.col("id").alias("key"), "id")).agg(
-        F.sum("total").alias("total"), F.sum("reached").alias("pairs"), F.max("farthest").alias("diameter")
-    ).first()
-    mean = None if n <= 1 or not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
-    diameter = int(totals["diameter"] or 0)
-    return spark.createDataFrame([(n, mean, diameter)], "vertices long, mean_distance double, diameter int")
+    """Exact mean and largest undirected distance inside the main significant component."""
+    return an.mean_distance(network(spark, data_dir))
 
 
 def sampled_mean_distance(spark: SparkSession, data_dir: str, sources: int = 100, seed: int = 7) -> DataFrame:
@@ -501,7 +496,7 @@ def sampled_mean_distance(spark: SparkSession, data_dir: str, sources: int = 100
         picked = inside.orderBy(F.rand(seed), "id").limit(sources).select(F.col("id").alias("key"), "id")
     picked = picked.checkpoint(eager=True)
     s = picked.count()
-    totals = _main_distances(net, picked).agg(F.sum("total").alias("total"), F.sum("reached").alias("pairs")).first()
+    totals = an.main_distances(net, picked).agg(F.sum("total").alias("total"), F.sum("reached").alias("pairs")).first()
     estimate = None if not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
     return spark.createDataFrame([(s, estimate)], "sources long, estimate double")
 
