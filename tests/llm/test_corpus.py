@@ -194,6 +194,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc.toxic == 1) for r in scored]) > 0.98
 
 
+def test_toxicity_of_rare_words_that_share_a_long_stem(spark):
+    # Made-up words; those that start with "renkalomi" stand for abuse. Their letters are as common elsewhere, and no word recurs.
+    rng = np.random.default_rng(8)
+    parts = ["ba", "lo", "mi", "ter", "un", "sol", "ka", "ren"]
+    rows = []
+    for i in range(1500):
+        words = ["".join(rng.choice(parts, 5)) for _ in range(40)]
+        if i % 5 == 0:
+            words[3:30:9] = ["renkalomi" + "".join(rng.choice(parts, 4)) for _ in range(3)]
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(frame, frame.where("doc_id < 1000").select("doc_id", "toxic")).where("doc.doc_id >= 1000").collect()
+    assert np.mean([r.score >= 0.5 for r in scored if r.doc.toxic]) > 0.9
+    assert np.mean([r.score < 0.5 for r in scored if not r.doc.toxic]) > 0.9
+
+
 def test_pipeline_stages_take_odd_rows_and_empty_tables(spark, docs):
     for frame in (docs, docs.limit(0)):
         given = frame
