@@ -194,6 +194,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc.toxic == 1) for r in scored]) > 0.98
 
 
+def test_letters_in_unseen_contexts_are_judged_by_shorter_ones():
+    # Made-up words; "zq" stands for abuse and was seen in two texts only.
+    words, texts = ["azqa", "ezqe", "alma", "elme", "olmo"], [(1, 0, 1), (1, 0, 1), (0, 9, 50), (0, 9, 50), (0, 9, 50)]
+    runs = [((" " * toxicity.BEFORE + w + " ")[i : i + toxicity.BEFORE + 1], t) for w, t in zip(words, texts) for i in range(len(w) + 1)]
+    letters = np.array([[ord(c) for c in run] for run, _ in runs], np.uint32)
+    models = toxicity.letter_models(letters, np.array([t for _, t in runs]))
+    rare, new, ordinary = toxicity.word_evidence(["azqa", "ozqo", "olmo"], models)
+    assert rare > 0 > ordinary and new > ordinary
+
+
 def test_toxicity_of_rare_words_that_share_a_long_stem(spark):
     # Made-up words; those that start with "renkalomi" stand for abuse. Their letters are as common elsewhere, and no word recurs.
     rng = np.random.default_rng(8)
