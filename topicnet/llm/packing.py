@@ -3,7 +3,7 @@
 Documents are sorted into length buckets and padded to their bucket's length.
 A histogram of all lengths, small at any corpus size, is gathered, and dynamic
 programming finds the bucket bounds with the least padding overall. Inside each
-bucket, batches take as many documents as a token budget allows.
+bucket, batches take as many documents as a word budget allows.
 """
 
 from __future__ import annotations
