@@ -168,6 +168,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, blocks):
     assert [r.kept for r in found] == [i == g for i, g in enumerate(group)]
 
 
+def test_pairs_at_a_low_threshold_share_a_band():
+    assert neardups.band_shape(85)[1] == 4
+    for similarity in (50, 60, 75):
+        texts = []
+        for i in range(500):
+            shared, own = [f"s{i}x{k}" for k in range(2 * similarity)], 100 - similarity
+            texts += [" ".join(shared + [f"{side}{i}x{k}" for k in range(own)]) for side in "ab"]
+        found = [set(s["bands"].tolist()) for s in neardups.sketch(texts, 1, *neardups.band_shape(similarity))]
+        assert all(a & b for a, b in zip(found[::2], found[1::2]))
+    with pytest.raises(ValueError):
+        neardups.band_shape(5)
+
+
 def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     addresses = [f"http://a{i}.example.{end}/{lang}/{i}" for i in range(30) for end in ("com", "net", "org") for lang in ("en", "fr")]
     odd = [None, "", "no address", "HTTP://X.COM", "http://WWW.Example.com/en/?q", "http://notexample.com/en/"]

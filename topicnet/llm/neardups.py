@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's shingle set is sketched by 128 minima. Bands of four minima
+Each document's shingle set is sketched by 128 minima. Bands of up to four minima
 bring likely pairs together; the minima's low four bits, packed into 64 bytes,
 then estimate each pair's similarity by counting equal bits, less what chance
 makes equal. Pairs that may be similar enough form clusters, and inside each
@@ -37,9 +37,14 @@ CLUSTER_BLOCK = 1_000_000  # shingles of a cluster in one block
 SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, bits: binary>"
 
 
-def band_count(similarity: int) -> int:
-    """Bands enough to miss a pair at the threshold less than once in a million."""
-    return min(HASHES // ROWS, math.ceil(math.log(1e-6) / math.log(1 - (similarity / 100) ** ROWS)))
+def band_shape(similarity: int) -> tuple[int, int]:
+    """How many bands of how many minima miss a pair at the threshold less than once in a million."""
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(1e-6) / math.log(1 - (similarity / 100) ** rows))
+        if bands * rows <= HASHES:
+            # Shorter bands are for low thresholds, where the minima's slight dependence shows; all of them make up for it.
+            return (bands if rows == ROWS else HASHES // rows), rows
+    raise ValueError(f"{HASHES} minima are too few to find pairs of {similarity} % similarity")
 
 
 def least_estimate(similarity: int) -> float:
@@ -58,7 +63,7 @@ def _minima(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(low * a + b, starts) for a, b in zip(factors, shifts)], axis=1)
 
 
-def sketch(texts: list[str | None], size: int, bands: int) -> list[dict]:
+def sketch(texts: list[str | None], size: int, bands: int, in_band: int) -> list[dict]:
     """Of each text: how many shingles it has, a digest of their set, its band keys and packed low bits."""
     out = []
     for hashes, counts in shingle_sets(texts, size):
@@ -66,8 +71,8 @@ def sketch(texts: list[str | None], size: int, bands: int) -> list[dict]:
         if len(full):
             minima = _minima(hashes, counts[full])
             keys = np.zeros((len(full), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
-            for k in range(ROWS):
-                keys = mixed(keys ^ minima[:, k : bands * ROWS : ROWS])
+            for k in range(in_band):
+                keys = mixed(keys ^ minima[:, k : bands * in_band : in_band])
             low = (minima & np.uint32(15)).astype(np.uint8)
             packed = low[:, ::2] | (low[:, 1::2] << 4)
         ends, place = np.cumsum(counts), 0
@@ -191,11 +196,11 @@ def group_near_duplicates(
     row of each component that has it. Texts without words, null ones included, stand alone; repeated
     rows are copies; an empty table gives an empty result.
     """
-    bands = band_count(similarity)
+    bands, in_band = band_shape(similarity)
 
     @F.arrow_udf(SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
-        found = sketch(texts.to_pylist(), size, bands)
+        found = sketch(texts.to_pylist(), size, bands, in_band)
         kind = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64()), "bits": pa.binary()})
         return pa.array(found, kind)
 
