@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicnet.llm import mixing, neardups, packing, privacy, quality, sharding, tokens, topk, toxicity, urls
+from topicnet.llm import codes, leaks, mixing, neardups, packing, privacy, quality, sharding, tokens, topk, toxicity, urls
+from topicnet.llm.common import stored
 from topicnet.storage import work_root
 
 
@@ -118,3 +119,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of eight bytes, in steps of 1/4096, and what it loses, alone and over its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(4096 * x.cast("double")))
+    vectors = stored(vectors.where(finite).select("vec_id", "label", steps.alias("vector")))
+    books = codes.train_codebooks(vectors)
+    numbers = "" if books is None else ",".join(map(str, books.ravel().tolist()))
+    named = stored(codes.encode(vectors, books).select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"))
+    labels = named.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return named.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that stand in a run of ten words of the benchmark, and the items they come from."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = leaks.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), keep=["doc_id"])
+    return found.select(
+        "doc.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
