@@ -6,8 +6,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from topicnet.schemas import CITATION, DELETION
-from topicnet.sources.snapshot import SnapshotTable, current_snapshot
-from topicnet.storage import work_root
+from topicnet.sources.snapshot import SnapshotTable, as_state, current_snapshot
+from topicnet.storage import list_dirs, work_root
 
 
 def ts(day):
@@ -93,3 +93,56 @@ def test_output_keeps_delivered_columns(spark):
     cit, dels = all_rows(spark)
     assert current_snapshot(cit, dels).schema == CITATION
     assert current_snapshot(cit, dels).where(F.col("pmid") == 99).count() == 0
+
+
+def test_rows_that_tie_are_compared_column_by_column(spark):
+    # Made up: per article, the rows that tie, the row to keep first. Heading ids go before names, null before any value.
+    def tied(pmid, headings, status="indexed", title="t"):
+        return (pmid, ts(1), ts(2), "f", status, "j", 2020, "eng", title, headings)
+
+    rows = [
+        [tied(1, [("D2", "a", "Y", [])]), tied(1, [("D1", "z", "Y", [])])],
+        [tied(2, [("D1", None, "Y", [])]), tied(2, [(None, "z", "Y", [])])],
+        [tied(3, [("D1", "a", "Y", []), ("D0", "a", "Y", [])]), tied(3, [("D1", "a", "Y", [])]), tied(3, [])],
+        [tied(4, []), tied(4, None)],
+        [tied(5, None, title="b"), tied(5, [("D9", "z", "Y", [])], title="a"), tied(5, [("D9", "z", "Y", [])], title=None)],
+        [tied(6, [("D1", "a", "Y", [("Q1", "q", "N")])]), tied(6, [("D1", "a", "Y", [(None, "q", "Y")])]), tied(6, [("D1", "a", "Y", None)])],
+    ]
+    for order in (1, -1):
+        cit = frame(spark, [row for group in rows for row in group][::order], CITATION)
+        kept = current_snapshot(cit, frame(spark, [], DELETION)).orderBy("pmid").collect()
+        assert kept == frame(spark, [group[0] for group in rows], CITATION).collect()
+
+
+def test_a_second_delivery_leaves_the_first_ones_files_untouched(spark):
+    path = f"{work_root(spark)}/test-snapshot-{uuid.uuid4().hex}"
+
+    def files():
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return {(r.path, r.modificationTime, r.length) for r in listed.drop("content").collect()}
+
+    table = SnapshotTable(spark, path)
+    cit, dels = all_rows(spark)
+    base = cit.where("file_name = 'cit_base_0001.xml'")
+    first = table.merge(base)
+    before = files()
+    both = table.merge(cit, dels)
+    assert before < files() and set(first) < set(both) == table.deliveries() and len(both) == 5
+    assert topics_of(table.current()) == expected_current()
+    assert topics_of(table.current(first)) == {1: ["a"], 2: ["b"], 3: ["c"], 4: ["d"]}
+    held = files()
+    table.merge(cit.repartition(3), dels)
+    assert files() == held and len(list_dirs(spark, path)) == 2
+
+
+def test_a_merge_that_stopped_midway_does_not_count(spark):
+    path = f"{work_root(spark)}/test-snapshot-{uuid.uuid4().hex}"
+    table = SnapshotTable(spark, path)
+    cit, dels = all_rows(spark)
+    table.merge(cit.where("file_name = 'cit_base_0001.xml'"))
+    # Rows without Spark's mark of a finished write.
+    as_state(cit, None).withColumn("delivery", F.lit("d1")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
+        "delivery").parquet(f"{path}/merge=stopped")
+    assert topics_of(table.current()) == {1: ["a"], 2: ["b"], 3: ["c"], 4: ["d"]}
+    table.merge(cit, dels)
+    assert topics_of(table.current()) == expected_current()

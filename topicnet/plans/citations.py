@@ -8,6 +8,8 @@ DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,21 @@ def _inputs(data_dir: str) -> list[str]:
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> SnapshotTable:
-    base = f"{work_root(spark)}/topicnet/snapshot-{file_fingerprint(spark, _inputs(data_dir))}"
-    return SnapshotTable(spark, base)
+    """The stored table into which the deliveries found in ``data_dir`` are merged."""
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return SnapshotTable(spark, f"{work_root(spark)}/topicnet/snapshots/{name}")
 
 
 def current_citation_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per article, kept as a stored, mergeable snapshot table.
+    """Current row per article, by all deliveries and deletion notices in ``data_dir``.
 
-    All deliveries and notices are folded in one pass (the fold is the same
-    as merging them one delivery at a time, see :mod:`topicnet.sources.snapshot`),
-    and the result is committed as a version that later deliveries can be merged into.
+    Deliveries that the stored table lacks are merged into it, all in one job; those it
+    holds stay as they are.
     """
+    citations = read_citations(spark, f"{data_dir}/citations.parquet")
+    deletions = read_deletions(spark, f"{data_dir}/deleted_citations.parquet")
     table = snapshot_table(spark, data_dir)
-    if not table.table.is_committed():
-        citations = read_citations(spark, f"{data_dir}/citations.parquet")
-        deletions = read_deletions(spark, f"{data_dir}/deleted_citations.parquet")
-        table.merge(citations, deletions)
-    return table.current()
+    return table.current(table.merge(citations, deletions))
 
 
 def network(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> TopicNetwork:

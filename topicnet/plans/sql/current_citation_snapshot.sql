@@ -1,13 +1 @@
-WITH dedup AS (SELECT DISTINCT * FROM citations WHERE date_revised IS NOT NULL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY date_revised DESC, loaded_at DESC,
-    file_name DESC NULLS LAST, status DESC NULLS LAST, journal_id DESC NULLS LAST, pub_year DESC NULLS LAST,
-    language DESC NULLS LAST, title DESC NULLS LAST,
-    array_to_string(list_transform(mesh_headings, lambda h: coalesce(h.descriptor_name, '')), '|') DESC NULLS LAST,
-    mesh_headings DESC NULLS LAST) AS rn
-  FROM dedup),
-kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
-cur AS (
-  SELECT * FROM kept k
-  WHERE NOT EXISTS (SELECT 1 FROM deleted_citations x WHERE x.pmid = k.pmid AND x.deleted_at > k.loaded_at))
 SELECT * FROM cur

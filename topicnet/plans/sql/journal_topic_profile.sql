@@ -1,15 +1,3 @@
-WITH dedup AS (SELECT DISTINCT * FROM citations WHERE date_revised IS NOT NULL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY date_revised DESC, loaded_at DESC,
-    file_name DESC NULLS LAST, status DESC NULLS LAST, journal_id DESC NULLS LAST, pub_year DESC NULLS LAST,
-    language DESC NULLS LAST, title DESC NULLS LAST,
-    array_to_string(list_transform(mesh_headings, lambda h: coalesce(h.descriptor_name, '')), '|') DESC NULLS LAST,
-    mesh_headings DESC NULLS LAST) AS rn
-  FROM dedup),
-kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
-cur AS (
-  SELECT * FROM kept k
-  WHERE NOT EXISTS (SELECT 1 FROM deleted_citations x WHERE x.pmid = k.pmid AND x.deleted_at > k.loaded_at)),
 listed AS (
   SELECT DISTINCT pmid, journal_id, unnest(list_transform(
     list_filter(mesh_headings, lambda h: h.descriptor_major = 'Y' AND h.descriptor_name IS NOT NULL),
@@ -17,8 +5,7 @@ listed AS (
   FROM cur),
 per AS (SELECT journal_id, topic, count(*)::BIGINT AS cnt FROM listed GROUP BY ALL),
 jart AS (SELECT journal_id, count(*)::BIGINT AS articles FROM cur GROUP BY journal_id),
-tart AS (SELECT topic, count(*)::BIGINT AS topic_articles FROM listed GROUP BY topic),
-total AS (SELECT count(*)::DOUBLE AS t FROM cur)
+tart AS (SELECT topic, count(*)::BIGINT AS topic_articles FROM listed GROUP BY topic)
 SELECT p.journal_id, j.title, p.topic, p.cnt, a.articles,
   p.cnt::DOUBLE / a.articles AS share,
   (p.cnt::DOUBLE / a.articles) / (ta.topic_articles::DOUBLE / total.t) AS lift

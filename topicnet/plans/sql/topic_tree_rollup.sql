@@ -1,23 +1,3 @@
-WITH dedup AS (SELECT DISTINCT * FROM citations WHERE date_revised IS NOT NULL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY pmid ORDER BY date_revised DESC, loaded_at DESC,
-    file_name DESC NULLS LAST, status DESC NULLS LAST, journal_id DESC NULLS LAST, pub_year DESC NULLS LAST,
-    language DESC NULLS LAST, title DESC NULLS LAST,
-    array_to_string(list_transform(mesh_headings, lambda h: coalesce(h.descriptor_name, '')), '|') DESC NULLS LAST,
-    mesh_headings DESC NULLS LAST) AS rn
-  FROM dedup),
-kept AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
-cur AS (
-  SELECT * FROM kept k
-  WHERE NOT EXISTS (SELECT 1 FROM deleted_citations x WHERE x.pmid = k.pmid AND x.deleted_at > k.loaded_at)),
-art_all AS (
-  SELECT pmid, list_transform(
-    list_filter(mesh_headings, lambda h: h.descriptor_major = 'Y' AND h.descriptor_name IS NOT NULL),
-    lambda h: h.descriptor_name) AS topics
-  FROM cur),
-art AS (SELECT pmid, topics FROM art_all WHERE len(topics) > 0),
-occ AS (SELECT pmid, unnest(topics) AS topic FROM art),
-freq AS (SELECT topic, count(*)::BIGINT AS cnt FROM occ GROUP BY topic),
 tn AS (SELECT descriptor_name AS topic, unnest(tree_numbers) AS tree FROM descriptors),
 parts AS (SELECT topic, string_split(tree, '.') AS segs FROM tn WHERE tree IS NOT NULL AND tree <> ''),
 steps AS (SELECT topic, segs, unnest(range(1, len(segs) + 1)) AS i FROM parts),

@@ -1,8 +1,8 @@
 """Current citation snapshot: revisions, repeats and deletions folded per article.
 
 The fold is a join-semilattice per ``pmid``: the state of an article is its best
-row (greatest ``date_revised``, then greatest ``loaded_at``, then the other
-columns for a fixed choice) and the latest deletion notice seen for it.
+row (greatest ``date_revised``, then greatest ``loaded_at``, then the greatest row
+column by column) and the latest deletion notice seen for it.
 Merging is associative, commutative and idempotent, so applying deliveries
 one by one in any order, applying one twice, or folding everything at once
 gives the same table. An article is current when it has a row and no notice
@@ -11,70 +11,45 @@ later than that row's ``loaded_at``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from topicnet.schemas import CITATION_COLUMNS
-from topicnet.storage import VersionedTable
-
-_ORDER_FIELDS = ["date_revised", "loaded_at", "file_name", "status", "journal_id", "pub_year",
-                 "language", "title"]
-STATE_COLUMNS = ["pmid", "row", "deleted_at"]
-
-
-def heading_names_key(headings: F.Column) -> F.Column:
-    """Heading names joined into one text; orders rows that tie on every scalar column."""
-    names = F.transform(headings, lambda h: F.coalesce(h["descriptor_name"], F.lit("")))
-    return F.array_join(names, "|")
+from topicnet.schemas import CITATION, CITATION_COLUMNS
+from topicnet.storage import exists, list_dirs
 
+STATE = T.StructType([
+    T.StructField("pmid", T.LongType()),
+    T.StructField("row", CITATION),
+    T.StructField("deleted_at", T.TimestampNTZType()),
+    T.StructField("file_name", T.StringType()),
+])
+STATE_COLUMNS = STATE.names
 
-def _ranking_key(row: F.Column) -> F.Column:
-    """Struct whose ordering picks the kept revision of an article.
 
-    Greatest ``date_revised`` first, then greatest ``loaded_at``; distinct rows
-    that still tie are told apart by the other columns so the choice never
-    depends on the order in which rows arrive. The key is rebuilt from the row
-    whenever rows are folded, so the stored state holds each value once.
-    """
-    return F.struct(*[row[c].alias(c) for c in _ORDER_FIELDS],
-                    heading_names_key(row["mesh_headings"]).alias("headings"))
-
-
-def as_state(citations: DataFrame | None, deletions: DataFrame | None, row_type=None) -> DataFrame:
-    """Rows and deletion notices in the per-article state layout (pmid, row, deleted_at)."""
+def as_state(citations: DataFrame | None, deletions: DataFrame | None) -> DataFrame:
+    """Rows and deletion notices in one layout: an article's row or its notice, and the delivering file."""
     parts = []
     if citations is not None:
-        parts.append(
-            citations.where(F.col("date_revised").isNotNull())
-            .select("pmid", F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row"),
-                    F.lit(None).cast("timestamp_ntz").alias("deleted_at"))
-        )
+        row = F.struct(*CITATION_COLUMNS).cast(CITATION).alias("row")
+        no_notice = F.lit(None).cast("timestamp_ntz").alias("deleted_at")
+        parts.append(citations.where(F.col("date_revised").isNotNull()).select("pmid", row, no_notice, "file_name"))
     if deletions is not None:
-        if row_type is None:
-            row_type = _state_row_type(citations) if citations is not None else None
-        notices = deletions.select("pmid", F.lit(None).alias("row"), F.col("deleted_at"))
-        if row_type is not None:
-            notices = notices.withColumn("row", F.lit(None).cast(row_type))
-        parts.append(notices.select(*STATE_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _state_row_type(citations: DataFrame):
-    return citations.select(F.struct(*[F.col(c) for c in CITATION_COLUMNS]).alias("row")).schema["row"].dataType
+        parts.append(deletions.select("pmid", F.lit(None).cast(CITATION).alias("row"), "deleted_at", "file_name"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def fold_state(state: DataFrame) -> DataFrame:
-    """One state row per pmid: best row and latest deletion notice.
+    """(pmid, row, deleted_at): each article's best row and latest deletion notice.
 
-    ``max`` over (ranking key, row) is a plain sort aggregate with partial
-    aggregation, so articles with many versions, and repeated rows, are
-    combined before the shuffle. Notices carry no row and no key, and nulls
-    are ignored by ``max``. Only the row is kept: the key is derived from it.
+    Rows that tie on both times are compared column by column, headings included: null is
+    below any value, texts compare by bytes, lists element by element. ``max`` is a plain
+    aggregate with partial aggregation, so articles with many versions, and repeated rows,
+    are combined before the shuffle; it ignores the nulls of notices.
     """
-    ranked = F.when(F.col("row").isNotNull(), F.struct(_ranking_key(F.col("row")).alias("key"), F.col("row")))
+    ranked = F.when(F.col("row").isNotNull(), F.struct("row.date_revised", "row.loaded_at", "row"))
     folded = state.groupBy("pmid").agg(F.max(ranked).alias("best"), F.max("deleted_at").alias("deleted_at"))
     return folded.select("pmid", F.col("best.row").alias("row"), "deleted_at")
 
@@ -94,38 +69,63 @@ def current_snapshot(citations: DataFrame, deletions: DataFrame) -> DataFrame:
 
 
 class SnapshotTable:
-    """Stored per-article state, updated by merging deliveries and notices.
+    """Deliveries and notices as merged so far, folded whenever they are read.
 
-    Each merge folds the stored state with the new rows and commits a new
-    version. Merging the same rows again changes nothing, so nothing has to be
-    remembered about what was merged: a merge that stops midway leaves the
-    previous version in force and can simply be run again. One job may merge
-    at a time.
+    Each delivery has a folder of its own, named by what it holds. A merge writes the
+    deliveries that the table lacks and leaves all others untouched, so its cost is
+    that of the new rows. Merging a delivery again writes nothing. A merge that stops midway doesn't count and
+    can simply be run again. One job may merge at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path)
-
-    def state(self) -> DataFrame | None:
-        return self.table.read() if self.table.is_committed() else None
-
-    def merge(self, citations: DataFrame | None = None, deletions: DataFrame | None = None) -> None:
-        """Merge delivered rows, deletion notices, or both."""
-        self.merge_state(as_state(citations, deletions, self.row_type()))
-
-    def row_type(self):
-        from topicnet.schemas import CITATION
-
-        return _state_row_type(self.spark.createDataFrame([], CITATION))
-
-    def merge_state(self, incoming: DataFrame, meta: dict | None = None) -> None:
-        """Merge rows already in the state layout (``pmid``, ``row``, ``deleted_at``); ``meta`` goes with the version."""
-        current = self.state()
-        merged = incoming.select(*STATE_COLUMNS)
-        if current is not None:
-            merged = current.select(*STATE_COLUMNS).unionByName(merged)
-        self.table.commit(fold_state(merged), meta)
-
-    def current(self) -> DataFrame:
-        return current_rows(self.table.read())
+        self.path = path.rstrip("/")
+
+    def merges(self) -> list[str]:
+        """Names of the completed merges."""
+        found = [name.partition("=")[2] for name in list_dirs(self.spark, self.path) if name.startswith("merge=")]
+        return [name for name in found if exists(self.spark, f"{self.path}/merge={name}/_SUCCESS")]
+
+    def deliveries(self) -> set[str]:
+        """Names of the deliveries that the table holds."""
+        folders = [name for merge in self.merges() for name in list_dirs(self.spark, f"{self.path}/merge={merge}")]
+        return {name.partition("=")[2] for name in folders}
+
+    def state(self, deliveries: list[str] | None = None) -> DataFrame:
+        """All rows and notices merged so far, or those of some deliveries, not folded."""
+        merges = self.merges()
+        if not merges:
+            return self.spark.createDataFrame([], STATE)
+        layout = T.StructType([*STATE.fields, T.StructField("merge", T.StringType()), T.StructField("delivery", T.StringType())])
+        stored = self.spark.read.schema(layout).parquet(self.path).where(F.col("merge").isin(merges))
+        if deliveries is not None:
+            stored = stored.where(F.col("delivery").isin(deliveries))
+        return stored.select(*STATE_COLUMNS)
+
+    def merge(self, citations: DataFrame | None = None, deletions: DataFrame | None = None) -> list[str]:
+        """Merge delivered rows, deletion notices, or both; returns the names of their deliveries."""
+        return self.merge_state(as_state(citations, deletions))
+
+    def merge_state(self, incoming: DataFrame, name: str | None = None) -> list[str]:
+        """Merge rows in the layout of :func:`as_state` as the merge ``name``."""
+        incoming = incoming.select(*STATE_COLUMNS)
+        found = deliveries_of(incoming)
+        held = self.deliveries()
+        new = [row for row in found if row["delivery"] not in held]
+        if new:
+            names = self.spark.createDataFrame(new, "file string, delivery string")
+            rows = incoming.join(F.broadcast(names), F.col("file_name").eqNullSafe(F.col("file"))).drop("file")
+            rows.write.partitionBy("delivery").parquet(f"{self.path}/merge={name or uuid.uuid4().hex}")
+        return [row["delivery"] for row in found]
+
+    def current(self, deliveries: list[str] | None = None) -> DataFrame:
+        """The current articles by everything merged so far, or by some deliveries alone."""
+        return current_rows(fold_state(self.state(deliveries)))
+
+
+def deliveries_of(state: DataFrame) -> list:
+    """(file, delivery) of each delivering file; the name changes with the file's rows, not with their order."""
+    content = F.sum(F.xxhash64(*STATE_COLUMNS).cast("decimal(38,0)")).alias("content")
+    files = state.groupBy(F.col("file_name").alias("file")).agg(F.count(F.lit(1)).alias("n"), content)
+    # One row for each delivered file. The letter keeps Spark from reading a name as a number.
+    return files.select("file", F.concat(F.lit("d"), F.hex(F.xxhash64("file", "n", "content"))).alias("delivery")).collect()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"v(\d{8,})(-[0-9a-f]+)?")
 # Part of every stored stage's folder name; raised whenever the meaning of a
 # stored stage changes, so tables written by older code are not reused.
-STAGE_FORMAT = 6
+STAGE_FORMAT = 7
 # Versions that a writer leaves of those it wrote itself; readers may still be on the older ones.
 VERSIONS_KEPT = 3
 
