@@ -31,7 +31,7 @@ def _simple_degrees(simple: DataFrame) -> DataFrame:
 
 
 def oriented(simple: DataFrame) -> DataFrame:
-    """(x, y, ry): each edge from its lower-ranked end x to y; ry = rank of y."""
+    """(x, y, ry): each edge from its lower-ranked end x to y; ry = rank of y. Further columns stay."""
     deg = _simple_degrees(simple)
     du = deg.select(F.col("id").alias("u"), F.struct(F.col("m"), F.col("id")).alias("ru"))
     dv = deg.select(F.col("id").alias("v"), F.struct(F.col("m"), F.col("id")).alias("rv"))
@@ -41,6 +41,7 @@ def oriented(simple: DataFrame) -> DataFrame:
         F.when(up, F.col("u")).otherwise(F.col("v")).alias("x"),
         F.when(up, F.col("v")).otherwise(F.col("u")).alias("y"),
         F.when(up, F.col("rv")).otherwise(F.col("ru")).alias("ry"),
+        *[name for name in simple.columns if name not in ("u", "v")],
     )
 
 
@@ -56,6 +57,20 @@ def triangle_list(edges: DataFrame) -> DataFrame:
     return tri.select(corners[0].alias("a"), corners[1].alias("b"), corners[2].alias("c"))
 
 
+def weakest_links(edges: DataFrame, score: str = "chi_sq") -> DataFrame:
+    """(a, b, c, weakest): every triangle once, with the least score of its edges.
+
+    A triangle stands above a threshold exactly when its weakest edge does, so one listing serves all thresholds.
+    """
+    simple = edges.where(F.col("src") != F.col("dst")).groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+    o = oriented(simple.agg(F.max(score).alias("s")))
+    first, second = (o.select("x", F.col("y").alias(f"y{i}"), F.col("ry").alias(f"r{i}"), F.col("s").alias(f"s{i}")) for i in (1, 2))
+    wedges = first.join(second, "x").where(F.col("r1") < F.col("r2"))
+    closed = wedges.join(o.select(F.col("x").alias("y1"), F.col("y").alias("y2"), "s"), ["y1", "y2"])
+    corners = F.array_sort(F.array("x", "y1", "y2"))
+    return closed.select(*[corners[i].alias(name) for i, name in enumerate("abc")], F.least("s1", "s2", "s").alias("weakest"))
+
+
 def triangle_counts(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """(id, triangles) for every vertex, 0 when it is in none."""
     per = (

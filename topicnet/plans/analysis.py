@@ -13,6 +13,7 @@ from topicnet.operators import cooccur as co
 from topicnet.operators import graph as g
 from topicnet.operators import paths as bfs
 from topicnet.operators import triangles as tri
+from topicnet.operators.distances import distance_counts
 from topicnet.operators.summary import distribution_summary
 from topicnet.plans.network import TopicNetwork, names_of
 
@@ -313,17 +314,11 @@ def main_distances(net: TopicNetwork, sources: DataFrame) -> DataFrame:
     return bfs.distance_totals(bfs.undirected_arcs(net.main_subgraph()), sources)
 
 
-def mean_distance(net: TopicNetwork) -> DataFrame:
-    """Exact mean and largest undirected distance inside the main significant component.
-
-    One breadth-first search per vertex of the component, all run together;
-    the work and the distance table grow with the square of the component.
-    """
-    inside = net.largest_component_ids("significant")
+def mean_distance(net: TopicNetwork, which: str = "significant") -> DataFrame:
+    """Exact mean and largest undirected distance inside the largest component."""
+    inside = net.largest_component_ids(which)
     n = inside.count()
-    totals = main_distances(net, inside.select(F.col("id").alias("key"), "id")).agg(
-        F.sum("total").alias("total"), F.sum("reached").alias("pairs"), F.max("farthest").alias("diameter")
-    ).first()
-    mean = None if n <= 1 or not totals["pairs"] else float(totals["total"]) / float(totals["pairs"])
-    row = {"vertices": n, "mean_distance": mean, "diameter": int(totals["diameter"] or 0)}
+    counts = distance_counts(bfs.undirected_arcs(net.main_subgraph(which)), inside) if n > 1 else {}
+    mean = sum(d * pairs for d, pairs in counts.items()) / sum(counts.values()) if counts else None
+    row = {"vertices": n, "mean_distance": mean, "diameter": max(counts, default=0)}
     return one_row(net, row, "vertices long, mean_distance double, diameter int")

@@ -10,6 +10,7 @@ from the stages and iteration rounds already stored.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -19,6 +20,7 @@ from topicnet.operators import components as cc
 from topicnet.operators import graph as g
 from topicnet.operators import significance as sig
 from topicnet.operators import triangles as tri
+from topicnet.operators.communities import communities
 from topicnet.operators.cooccur import pair_frequency
 from topicnet.operators.propagate import average_path
 from topicnet.operators.rounds import RoundStore
@@ -50,8 +52,6 @@ class TopicNetwork:
     def of_records(cls, spark: SparkSession, records: Records,
                    threshold: float = sig.DEFAULT_THRESHOLD) -> "TopicNetwork":
         """A network over records already in a DataFrame, stored in a fresh folder."""
-        import uuid
-
         base = f"{work_root(spark)}/topicnet/records-{uuid.uuid4().hex}-t{threshold:g}"
         return cls(spark, base, lambda: records, threshold)
 
@@ -87,9 +87,6 @@ class TopicNetwork:
     def edges(self) -> DataFrame:
         return self._stage("edges", lambda: g.encode_pairs(self.pairs(), self.vertices()))
 
-    def graph(self) -> g.Graph:
-        return g.Graph(self.vertices(), self.edges(), self.records())
-
     def scored_edges(self) -> DataFrame:
         return self._stage("scored_edges", lambda: sig.score_edges(self.edges(), self.vertices(), self.records()))
 
@@ -120,20 +117,25 @@ class TopicNetwork:
         top = cc.largest_component(self.component_sizes(which)).select("component")
         return self.components(which).join(top, "component", "left_semi").select("id")
 
-    def main_subgraph(self) -> DataFrame:
-        """Significant edges with both ends in the largest significant component."""
-        return self._stage("main_subgraph",
-                           lambda: g.subgraph(self.largest_component_ids("significant"), self.significant_edges()))
+    def main_subgraph(self, which: str = "significant") -> DataFrame:
+        """Edges with both ends in the largest component."""
+        return self._stage(_of(which, "main_subgraph"), lambda: g.subgraph(self.largest_component_ids(which), self.edge_set(which)))
+
+    def triangles(self, which: str = "significant") -> DataFrame:
+        return self._stage(_of(which, "triangles"), lambda: tri.triangle_list(self.edge_set(which)))
 
-    def triangles(self) -> DataFrame:
-        return self._stage("triangles", lambda: tri.triangle_list(self.significant_edges()))
+    def triangle_counts(self, which: str = "significant") -> DataFrame:
+        return tri.triangle_counts(self.vertices(), self.triangles(which))
 
-    def triangle_counts(self) -> DataFrame:
-        return tri.triangle_counts(self.vertices(), self.triangles())
+    def clustering(self, which: str = "significant") -> DataFrame:
+        return self._stage(_of(which, "clustering"), lambda: tri.clustering(self.degrees(which), self.triangle_counts(which)))
 
-    def clustering(self) -> DataFrame:
-        return self._stage("clustering",
-                           lambda: tri.clustering(self.degrees("significant"), self.triangle_counts()))
+    def communities(self) -> DataFrame:
+        """(id, community) by the significant edges."""
+        def build():
+            rounds = f"{self.base}/community_rounds-{uuid.uuid4().hex}"
+            return communities(self.vertices(), self.significant_edges(), lambda name: RoundStore(self.spark, f"{rounds}/{name}"))
+        return self._stage("communities", build)
 
     def average_path(self, scope: str = "main", rounds: int = 10) -> DataFrame:
         """Message passing over the main component (``main``) or all vertices (``all``)."""
@@ -152,6 +154,10 @@ class TopicNetwork:
         return self._cache["vertex_count"]
 
 
+def _of(which: str, stage: str) -> str:
+    return stage if which == "significant" else f"{which}_{stage}"
+
+
 def names_of(vertices: DataFrame) -> DataFrame:
     return vertices.select("id", "topic")
 
