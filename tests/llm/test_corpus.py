@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,13 @@ def test_personal_data_by_pattern():
     assert privacy.hidden("mail a@b.c now", [{"kind": "email", "start": 5, "end": 10}]) == "mail [email] now"
 
 
+def test_personal_data_in_texts_made_of_little_else():
+    # Made-up values.
+    assert privacy.base_spans("0" * 5000 + ".1.1.1") == [(0, 5006, "ip")]
+    found = privacy._found(pa.array(["a@b.cd to " * 50_000])).to_pylist()[0]
+    assert len(found["base"]) == 50_000 and {term["term"] for term in found["beside"]} == {"to"}
+
+
 def test_a_term_that_stands_only_beside_one_value_reveals_it(spark):
     # Made-up people and addresses.
     rows = [(i, f"report {i} by zorblatt at jo@mail.example about case{i}") for i in range(8)]

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,7 +58,8 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     for run in DOTTED.finditer(text):
         for m in IP.finditer(text, run.start(), run.end()):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+            if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                 found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -75,12 +78,15 @@ def _number(text: str) -> int:
 def _beside(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
     """The whole terms beside each value, without those inside any value."""
     out = []
+    # Spans go by their start, so the furthest end so far tells whether any of them reaches a place.
+    starts, reached = [start for start, _, _ in spans], list(accumulate((end for _, end, _ in spans), max))
     for start, end, kind in spans:
         terms = []
         for left, right in ((max(start - BESIDE, 0), start), (end, min(end + BESIDE, len(text)))):
             for m in TERM.finditer(text, left, right):
                 cut = m.start() == left > 0 and text[left - 1].isalnum() or m.end() == right < len(text) and text[right].isalnum()
-                if not cut and not any(a < m.end() and m.start() < b for a, b, _ in spans):
+                before = bisect_left(starts, m.end())
+                if not cut and not (before and reached[before - 1] > m.start()):
                     terms.append((m[0].lower(), m.start(), m.end()))
         value = _number(kind + " " + text[start:end].lower())
         context = _number(" ".join(term for term, _, _ in terms))
