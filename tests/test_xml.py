@@ -1,11 +1,23 @@
 """XML records read with the declared schema."""
 
 import os
+import uuid
 
 from helpers import network_of
+from test_snapshot import all_rows, expected_current, heading, topics_of, ts
 from topicnet.plans import analysis as an
-from topicnet.plans.citations import xml_network
-from topicnet.sources.xml import read_citation_xml, xml_major_topics
+from topicnet.plans.citations import xml_network, xml_topic_network
+from topicnet.schemas import CITATION
+from topicnet.sources.snapshot import current_snapshot
+from topicnet.sources.xml import (
+    read_citation_xml,
+    read_xml_deliveries,
+    read_xml_notices,
+    write_xml_deliveries,
+    write_xml_notices,
+    xml_major_topics,
+)
+from topicnet.storage import work_root
 
 # Made-up citation records: a single heading, no heading list, a heading that is
 # major only through its qualifier, and two major topics (one with a trailing space).
@@ -43,3 +55,28 @@ def test_network_from_xml_equals_the_network_of_its_lists(spark, tmp_path):
     assert found.records() == same.records() == 4
     for table in (an.topic_frequency, an.topic_vertex_ids, an.chi_square_edges, an.significant_edges_named):
         assert sorted(table(found).collect()) == sorted(table(same).collect())
+
+
+def test_whole_records_read_back_unchanged(spark):
+    # Made up: nulls and empty texts apart, white space at the ends, marks that XML escapes, and no, empty and single headings.
+    rows = [
+        (1, ts(1), ts(2), "f.xml", "indexed", None, None, None, None, None),
+        (2, None, ts(2), " f ", "null", "", 0, "", "", []),
+        (3, ts(1).replace(microsecond=1), ts(2), "f.xml", "a", "b", 2020, "eng", "<b>x & y</b>\n\t\u00e9 \U0001d6fc ", [heading(" two  names ")]),
+        (4, ts(1), ts(2), "f.xml", "a", "b", 2020, "eng", "t", [(None, None, None, [("Q1", None, "N"), (None, " q ", None)]), heading("y", "Y ")]),
+    ]
+    path = f"{work_root(spark)}/test-xml-{uuid.uuid4().hex}"
+    write_xml_deliveries(spark.createDataFrame(rows, CITATION), path)
+    assert read_xml_deliveries(spark, path).orderBy("pmid").collect() == spark.createDataFrame(rows, CITATION).collect()
+
+
+def test_network_of_xml_deliveries_applies_revisions_and_deletions(spark):
+    cit, dels = all_rows(spark)
+    for parts in (1, 7):
+        path = f"{work_root(spark)}/test-xml-{uuid.uuid4().hex}"
+        write_xml_deliveries(cit.repartition(parts), f"{path}/records")
+        write_xml_notices(dels.repartition(parts), f"{path}/notices")
+        current = current_snapshot(read_xml_deliveries(spark, f"{path}/records"), read_xml_notices(spark, f"{path}/notices"))
+        assert topics_of(current) == expected_current()
+        edges = xml_topic_network(spark, f"{path}/records", f"{path}/notices", f"{path}/graphs", threshold=-1.0)
+        assert {(row.topic_a, row.topic_b, row.cnt) for row in edges.collect()} == {("a", "z", 1), ("d", "y", 1)}

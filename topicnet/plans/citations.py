@@ -23,7 +23,7 @@ from topicnet.schemas import PATH_REQUEST
 from topicnet.sources.citations import read_citations, read_deletions
 from topicnet.sources.records import citation_records
 from topicnet.sources.snapshot import SnapshotTable
-from topicnet.sources.xml import read_citation_xml, xml_records
+from topicnet.sources.xml import read_citation_xml, read_xml_deliveries, read_xml_notices, xml_records
 from topicnet.storage import VersionedTable, file_fingerprint, work_root
 
 
@@ -94,6 +94,21 @@ def unmatched_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_count_graph(net: TopicNetwork, target: str) -> DataFrame:
+    """Write the count graph's edges and vertices under ``target`` as new versions; returns the vertices."""
+    meta = {"records": net.records()}
+    VersionedTable(net.spark, f"{target}/edges").write(net.edges().select("src", "dst", "cnt"), meta=meta)
+    return VersionedTable(net.spark, f"{target}/vertices").write(net.vertices().select("id", "topic", "cnt"), meta=meta)
+
+
+def store_significant_graph(net: TopicNetwork, target: str) -> DataFrame:
+    """Write the significant graph's vertices, removed pairs and named edges under ``target`` as new versions; returns the edges."""
+    meta = {"records": net.records(), "threshold": net.threshold}
+    VersionedTable(net.spark, f"{target}/vertices").write(net.vertices().select("id", "topic", "cnt"), meta=meta)
+    VersionedTable(net.spark, f"{target}/removed_pairs").write(an.removed_pairs(net), meta=meta)
+    return VersionedTable(net.spark, f"{target}/edges").write(an.significant_edges_named(net), meta=meta)
+
+
 def build_topic_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the count graph: vertices, edges and the record total T.
 
@@ -101,21 +116,28 @@ def build_topic_graph(spark: SparkSession, data_dir: str, out: str | None = None
     checkpoint location) as a new committed version of each table, which
     replaces the graph a previous run stored there. Returns the vertices.
     """
-    net = network(spark, data_dir)
-    target = out or f"{work_root(spark)}/topicnet/graphs/citations"
-    meta = {"records": net.records()}
-    VersionedTable(spark, f"{target}/edges").write(net.edges().select("src", "dst", "cnt"), meta=meta)
-    return VersionedTable(spark, f"{target}/vertices").write(net.vertices().select("id", "topic", "cnt"), meta=meta)
+    return store_count_graph(network(spark, data_dir), out or f"{work_root(spark)}/topicnet/graphs/citations")
 
 
 def significant_topic_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the significant graph: kept edges with names, removed pairs, all vertices."""
-    net = network(spark, data_dir)
-    target = out or f"{work_root(spark)}/topicnet/graphs/citations_significant"
-    meta = {"records": net.records(), "threshold": net.threshold}
-    VersionedTable(spark, f"{target}/vertices").write(net.vertices().select("id", "topic", "cnt"), meta=meta)
-    VersionedTable(spark, f"{target}/removed_pairs").write(an.removed_pairs(net), meta=meta)
-    return VersionedTable(spark, f"{target}/edges").write(an.significant_edges_named(net), meta=meta)
+    return store_significant_graph(network(spark, data_dir), out or f"{work_root(spark)}/topicnet/graphs/citations_significant")
+
+
+def xml_topic_network(spark: SparkSession, citations: str, deletions: str, out: str | None = None,
+                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """From delivered XML files, with revisions and deletion notices, to both stored graphs.
+
+    ``citations`` and ``deletions`` are folders of XML files with whole records and with notices. Returns the significant edges.
+    """
+    def records():
+        table = snapshot_table(spark, citations)
+        return citation_records(table.current(table.merge(read_xml_deliveries(spark, citations), read_xml_notices(spark, deletions))))
+
+    net = TopicNetwork.open(spark, "xml_deliveries", [citations, deletions], records, threshold)
+    target = out or f"{work_root(spark)}/topicnet/graphs/xml_citations"
+    store_count_graph(net, f"{target}/count")
+    return store_significant_graph(net, f"{target}/significant")
 
 
 def path_requests(spark: SparkSession, data_dir: str, net: TopicNetwork) -> DataFrame:

@@ -64,16 +64,21 @@ class TopicNetwork:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base}/{name}")
 
+    def _records(self) -> Records:
+        if "made" not in self._cache:
+            self._cache["made"] = self.make_records()
+        return self._cache["made"]
+
     def topics(self) -> DataFrame:
         """The label lists of records with at least one topic (see :class:`Records`)."""
-        return self._stage("topics", lambda: self.make_records().topics)
+        return self._stage("topics", lambda: self._records().topics)
 
     def records(self) -> int:
         """T: number of records, with or without topics."""
         if "records" not in self._cache:
             t = self.table("record_total")
             if not t.is_committed():
-                t.write(self.make_records().total)
+                t.write(self._records().total)
             self._cache["records"] = int(t.read().first()["records"])
         return self._cache["records"]
 
