@@ -14,13 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicnet.storage import exists, list_dirs
+from topicnet.storage import delete_tree, exists, list_dirs
 
 
 class RoundStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._saved: list[str] = []
 
     def _committed(self) -> list[tuple[int, str]]:
         out = []
@@ -44,5 +45,10 @@ class RoundStore:
         """Write round ``k`` and return it read back."""
         target = f"{self.path}/round={k:05d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(target)
+        self._saved.append(target)
         return self.spark.read.parquet(target)
 
+    def discard(self) -> None:
+        """Delete the rounds written through this object, once the job's result is stored elsewhere."""
+        while self._saved:
+            delete_tree(self.spark, self._saved.pop())

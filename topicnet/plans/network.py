@@ -61,6 +61,19 @@ class TopicNetwork:
             self._cache[name] = VersionedTable(self.spark, f"{self.base}/{name}").get_or_build(build, meta)
         return self._cache[name]
 
+    def _stage_in_rounds(self, name: str, build: Callable[[Callable[..., RoundStore]], DataFrame]) -> DataFrame:
+        """A stage of several rounds; ``build`` gets a function that opens stores for them. They go once the stage is stored."""
+        stores = []
+
+        def store(part: str = "rounds") -> RoundStore:
+            stores.append(RoundStore(self.spark, f"{self.base}/{name}_steps/{part}"))
+            return stores[-1]
+
+        table = self._stage(name, lambda: build(store))
+        for used in stores:
+            used.discard()
+        return table
+
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.base}/{name}")
 
@@ -109,10 +122,8 @@ class TopicNetwork:
 
     def components(self, which: str) -> DataFrame:
         """(id, component) of the count or the significant graph."""
-        def build():
-            store = RoundStore(self.spark, f"{self.base}/{which}_component_rounds")
-            return cc.connected_components(self.vertices(), self.edge_set(which), store)
-        return self._stage(f"{which}_components", build)
+        return self._stage_in_rounds(
+            f"{which}_components", lambda store: cc.connected_components(self.vertices(), self.edge_set(which), store()))
 
     def component_sizes(self, which: str) -> DataFrame:
         return cc.component_sizes(self.components(which))
@@ -137,21 +148,17 @@ class TopicNetwork:
 
     def communities(self) -> DataFrame:
         """(id, community) by the significant edges."""
-        def build():
-            rounds = f"{self.base}/community_rounds-{uuid.uuid4().hex}"
-            return communities(self.vertices(), self.significant_edges(), lambda name: RoundStore(self.spark, f"{rounds}/{name}"))
-        return self._stage("communities", build)
+        return self._stage_in_rounds("communities", lambda store: communities(self.vertices(), self.significant_edges(), store))
 
     def average_path(self, scope: str = "main", rounds: int = 10) -> DataFrame:
         """Message passing over the main component (``main``) or all vertices (``all``)."""
-        def build():
+        def build(store):
             if scope == "main":
                 ids, arcs = self.largest_component_ids("significant"), self.main_subgraph()
             else:
                 ids, arcs = self.vertices(), self.significant_edges()
-            store = RoundStore(self.spark, f"{self.base}/avg_path_{scope}_{rounds}_rounds")
-            return average_path(ids, arcs, store, rounds)
-        return self._stage(f"avg_path_{scope}_{rounds}", build)
+            return average_path(ids, arcs, store(), rounds)
+        return self._stage_in_rounds(f"avg_path_{scope}_{rounds}", build)
 
     def vertex_count(self) -> int:
         if "vertex_count" not in self._cache:

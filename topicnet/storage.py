@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,21 +93,9 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: ``spark.checkpoint.dir``.
-
-    When the session names none (a local test run), a fresh folder is taken
-    under the local temporary directory for the life of the session; on a
-    cluster that would not be shared, so there it is an error.
-    """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = _LOCAL_ROOTS.setdefault(id(spark.sparkContext), tempfile.mkdtemp(prefix="topicnet-"))
+    """Shared folder for stored tables: ``spark.checkpoint.dir``, or a folder in the session's warehouse when that isn't set."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
