@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from topicnet.llm import mixing, neardups, packing, privacy, quality, sharding, tokens, topk, toxicity, urls
@@ -140,10 +141,18 @@ def test_top_inner_products_are_exact(spark):
     assert [tuple(r) for r in found] == wanted
 
 
+def test_special_tokens_in_texts_are_encoded_as_by_the_library():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(file)
+    texts = ["a  <|endoftext|>  b <|endoftext|>", "<|endoftext|>", "no  such  token ", "<|endoftext", ""]
+    wanted = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in tokens.Encoder(file).encode(texts)] == wanted and 2 not in wanted[2]
+
+
 def test_token_files_hold_the_ids_of_whole_texts(spark, docs):
     path, file = f"{work_root(spark)}/test-tokens", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens.write_token_files(docs, path, file)
-    encode = tokens.Encoder(file).tokenizer.encode
+    encode = Tokenizer.from_file(file).encode
     texts = [r.text or "" for r in docs.orderBy("doc_id").collect()]
     files = spark.read.orc(path)
     assert [r.ids for r in files.orderBy("doc_id").collect()] == [[*encode(t, add_special_tokens=False).ids, 2] for t in texts]

@@ -40,12 +40,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers."""
-        texts, known = [PIECES.findall(text) for text in texts], self.known
+        # A special token cuts its text apart, spaces around it included, so such a text is one piece.
+        texts = [[text] if any(token in text for token in self.special) else PIECES.findall(text) for text in texts]
+        known = self.known
         if len(known) > REMEMBERED:
             known.clear()
         new = list(set(chain.from_iterable(texts)).difference(known))
