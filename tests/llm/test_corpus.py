@@ -61,6 +61,15 @@ def test_a_host_that_mostly_fails_loses_its_good_documents(spark):
     assert {r.source: r["count"] for r in kept.groupBy("doc.source").count().collect()} == {"good": 60, "fine": 60, "well": 60}
 
 
+def test_a_host_that_fails_three_times_as_often_as_others_fails(spark):
+    rows = [(PROSE if i % 10 else "too short", f"host{k}") for k in range(20) for i in range(200)]
+    rows += [(PROSE if i % 10 > 2 else "too short", "worse") for i in range(200)]
+    found = quality.judge(spark.createDataFrame(rows, "text string, source string"))
+    rates = {r.source: (r.host_failed, r.host_rate) for r in found.select("doc.source", "host_failed", "host_rate").distinct().collect()}
+    assert [host for host, (failed, _) in rates.items() if failed] == ["worse"]
+    assert 0.2 < rates["worse"][1] <= 0.3 and all(rates[f"host{k}"][1] < 0.15 for k in range(20))
+
+
 def test_bucket_bounds_have_the_least_padding():
     lengths = np.array([1, 2, 3, 7, 8, 20, 21, 40])
     counts = np.array([5, 1, 9, 2, 2, 1, 6, 1])
@@ -209,6 +218,16 @@ def test_longest_rule_wins_and_trees_judge_the_rest(spark):
     assert rules["HTTP://X.COM"][:3] == ("x.com", "", None) and all(r.verdict in ("allow", "block") for r in found)
 
 
+def test_trees_judge_suffixes_without_rules_by_what_others_have_in_common(spark):
+    # Made-up addresses. Rules know one suffix well and only blocked pages of another.
+    rules = (("com/", "allow"), ("com/bets", "block"), ("net/bets", "block"))
+    parts = ("bets", "news", "help")
+    rows = [(f"http://h{i}.{end}/{parts[i % 3]}/{i * 37 % 1000}",) for i in range(300) for end in ("com", "net", "org")]
+    found = urls.judge_urls(spark.createDataFrame(rows, "url string"), rules=rules).where("rule is null").collect()
+    assert len(found) == 500
+    assert np.mean([(r.verdict == "block") == r.path.startswith("/bets") for r in found]) > 0.95
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up words; those that start with "grob" stand for abuse.
     rng = np.random.default_rng(7)

@@ -3,7 +3,8 @@
 Each document is tested against a few rules. Failures are summed by host, and
 each host's failure rate is shrunk towards the rate of all hosts with a beta
 prior fitted to the hosts themselves, so that a host with two documents isn't
-judged by two documents. Documents of hosts that mostly fail go as well.
+judged by two documents. A host that fails far more often than hosts do loses
+its other documents as well.
 """
 
 from __future__ import annotations
@@ -71,8 +72,12 @@ def with_counts(docs: DataFrame, text: str = "text", host: str = "source", keep:
     )
 
 
+def _odds(rate: Column) -> Column:
+    return rate / F.greatest(1 - rate, F.lit(1e-12))
+
+
 def host_rates(counted: DataFrame) -> DataFrame:
-    """Per host: its documents and, for each rule, the failure rate shrunk by the hosts' own beta prior.
+    """Per host: its documents and, for each rule, the failure rate shrunk by the hosts' own beta prior, and that of all hosts.
 
     The prior has the mean and the spread of the hosts' rates, without the part
     of the spread that chance explains. With equal hosts it is strong and every
@@ -96,6 +101,7 @@ def host_rates(counted: DataFrame) -> DataFrame:
         between = max(spread - even * (seen["chance"] or 0.0), even * 1e-4, 1e-12)
         strength = max(even / between - 1, 0.0)
         shrunk.append(((F.col(rule) + mean * strength) / (F.col("n_docs") + strength)).alias(f"{rule}_rate"))
+        shrunk.append(F.lit(mean).alias(f"common_{rule}_rate"))
     return hosts.select("host", "n_docs", *shrunk)
 
 
@@ -106,13 +112,16 @@ def judge(
     keep: list[str] | None = None,
     min_words: int = 10,
     max_repeated: int = 20,
-    max_host_rate: float = 0.5,
+    max_host_odds: float = 2.0,
+    least_host_rate: float = 0.2,
 ) -> DataFrame:
-    """Every input row as ``doc`` with its counts, ``base_failed``, ``host_failed`` and ``kept``.
+    """Every input row as ``doc`` with its counts, ``base_failed``, ``host_rate``, ``host_failed`` and ``kept``.
 
     A document fails with fewer than ``min_words`` words, or with over
     ``max_repeated`` percent of its words in repeated windows. A host fails if,
-    by any rule, its shrunk failure rate is over ``max_host_rate``. Documents
+    by any rule, its shrunk failure rate is over ``least_host_rate`` and the odds
+    of failure are over ``max_host_odds`` times those of all hosts. ``host_rate``
+    is the highest of its shrunk rates. Where all hosts are alike, none fails. Documents
     full of symbols count against their host only. Null and empty texts have no
     words and fail; rows without a host are judged together as one host; repeated
     rows count each time; an empty table gives an empty result.
@@ -125,8 +134,14 @@ def judge(
             {"short": short, "repetitive": repetitive, "symbols": F.col("n_symbols") > F.col("n_words")}
         )
     )
-    bad = F.greatest(*[F.col(f"{rule}_rate") for rule in RULES]) > max_host_rate
-    hosts = stored(host_rates(judged).select(F.col("host").alias("judged_host"), bad.alias("host_failed")))
+    rates = {rule: F.col(f"{rule}_rate") for rule in RULES}
+    bad = [
+        (rate > least_host_rate) & (_odds(rate) > max_host_odds * _odds(F.col(f"common_{rule}_rate"))) for rule, rate in rates.items()
+    ]
+    hosts = host_rates(judged).select(
+        F.col("host").alias("judged_host"), F.greatest(*rates.values()).alias("host_rate"), F.greatest(*bad).alias("host_failed")
+    )
+    hosts = stored(hosts)
     failed = F.col("short") | F.col("repetitive")
     return (
         judged.join(hosts, F.col("host").eqNullSafe(F.col("judged_host")))

@@ -26,6 +26,7 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed",
         "kept",
         "host_failed",
+        "host_rate",
     )
 
 
