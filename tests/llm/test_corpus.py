@@ -138,6 +138,17 @@ def test_a_term_that_stands_only_beside_one_value_reveals_it(spark):
     assert {r.doc.text[t.start : t.end] for r in found for t in r.terms} == {"zorblatt"} and len(found) == 8
 
 
+def test_a_term_beside_one_mail_domain_is_hidden_wherever_it_stands(spark):
+    # Made-up firm and people; no address comes twice.
+    rows = [(i, f"Quonset wrote number{i} from p{i}@quonset.example today") for i in range(9)]
+    rows += [(50, "far away " * 40 + "QUONSET, and quonset again"), (51, "quonsets"), (52, None), (53, "")]
+    rows += [(100 + i, f"someone wrote number{i} from home today") for i in range(300)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), keep=["doc_id"]).collect()
+    texts = dict(rows)
+    terms = {r.doc.doc_id: [texts[r.doc.doc_id][t.start : t.end] for t in r.terms] for r in found}
+    assert len(found) == len(rows) and {i: t for i, t in terms.items() if t} == {i: ["Quonset"] for i in range(9)} | {50: ["QUONSET", "quonset"]}
+
+
 def test_top_inner_products_are_exact(spark):
     vectors = np.random.default_rng(3).integers(-4, 5, (300, 6))
     rows = [(i, [int(x) for x in v]) for i, v in enumerate(vectors)]

@@ -2,9 +2,11 @@
 
 Addresses and numbers are found by pattern. A term that stands beside one of
 them again and again, and seldom anywhere else in the corpus, reveals it even
-after the value itself is gone. How much it reveals is measured as information:
+after the value itself is gone. The same holds for values that belong together,
+like the addresses of one mail domain or the numbers of one office, which recur
+where a single value doesn't. How much a term reveals is measured as information:
 the pointwise mutual information of term and value, as a share of the
-information in the value. Terms above a share are hidden too.
+information in the value. Terms above a share are hidden wherever they stand.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ NOT_IN_TERMS = r"[^\p{L}\p{N}]+"
 BESIDE = 80  # characters on each side of a value in which terms count as beside it
 
 SPAN = "struct<kind: string, start: int, end: int>"
-BESIDE_TERM = "struct<value: bigint, context: bigint, term: string, start: int, end: int>"
+SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+BESIDE_TERM = "struct<value: bigint, context: bigint, term: string>"
 
 
 def _luhn(digits: str) -> bool:
@@ -75,23 +78,46 @@ def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def _names(kind: str, value: str) -> tuple[str, str]:
+    """The value itself and what it shares with its neighbours: the mail domain, the network, or all but the last four digits."""
+    if kind == "email":
+        return value, "@" + value.rpartition("@")[2]
+    if kind == "ip":
+        return value, value.rpartition(".")[0] + "."
+    digits = "".join(c for c in value if c in "0123456789")
+    return f"{kind} {digits}", f"{kind} {digits[:-4]}-"
+
+
+class _Outside:
+    """Tells whether a place in a text is free of values."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        # Spans go by their start, so the furthest end so far tells whether any of them reaches a place.
+        self.starts, self.reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def __call__(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not (before and self.reached[before - 1] > start)
+
+
 def _beside(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    """The whole terms beside each value, without those inside any value."""
-    out = []
-    # Spans go by their start, so the furthest end so far tells whether any of them reaches a place.
-    starts, reached = [start for start, _, _ in spans], list(accumulate((end for _, end, _ in spans), max))
+    """The different whole terms beside each value and each group of values, without those inside any value.
+
+    However often a text holds a value, it is one context of it: the terms beside the first.
+    """
+    outside, contexts, out = _Outside([(start, end) for start, end, _ in spans]), {}, {}
     for start, end, kind in spans:
         terms = []
         for left, right in ((max(start - BESIDE, 0), start), (end, min(end + BESIDE, len(text)))):
             for m in TERM.finditer(text, left, right):
                 cut = m.start() == left > 0 and text[left - 1].isalnum() or m.end() == right < len(text) and text[right].isalnum()
-                before = bisect_left(starts, m.end())
-                if not cut and not (before and reached[before - 1] > m.start()):
-                    terms.append((m[0].lower(), m.start(), m.end()))
-        value = _number(kind + " " + text[start:end].lower())
-        context = _number(" ".join(term for term, _, _ in terms))
-        out += [{"value": value, "context": context, "term": t, "start": a, "end": b} for t, a, b in terms]
-    return out
+                if not cut and outside(m.start(), m.end()):
+                    terms.append(m[0].lower())
+        for name in _names(kind, text[start:end].lower()):
+            if name not in contexts:
+                contexts[name] = (_number(name), _number(" ".join(terms)))
+            out.update(dict.fromkeys((*contexts[name], term) for term in terms))
+    return [{"value": value, "context": context, "term": term} for value, context, term in out]
 
 
 def _found(texts: pa.Array) -> pa.Array:
@@ -100,18 +126,27 @@ def _found(texts: pa.Array) -> pa.Array:
         spans = base_spans(text or "")
         base = [{"kind": kind, "start": start, "end": end} for start, end, kind in spans]
         out.append({"base": base, "beside": _beside(text or "", spans)})
-    span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
-    term = {"value": pa.int64(), "context": pa.int64(), "term": pa.string(), "start": pa.int32(), "end": pa.int32()}
-    return pa.array(out, pa.struct({"base": pa.list_(span), "beside": pa.list_(pa.struct(term))}))
+    term = {"value": pa.int64(), "context": pa.int64(), "term": pa.string()}
+    return pa.array(out, pa.struct({"base": pa.list_(SPAN_TYPE), "beside": pa.list_(pa.struct(term))}))
+
+
+def _marked(texts: pa.Array, bases: pa.Array, terms: pa.Array) -> pa.Array:
+    """Every occurrence of the given terms outside the values."""
+    out = []
+    for text, base, wanted in zip(texts.to_pylist(), bases.to_pylist(), map(set, terms.to_pylist())):
+        outside = _Outside([(span["start"], span["end"]) for span in base])
+        places = [m.span() for m in TERM.finditer(text) if m[0].lower() in wanted and outside(*m.span())]
+        out.append([{"kind": "term", "start": start, "end": end} for start, end in places])
+    return pa.array(out, pa.list_(SPAN_TYPE))
 
 
-def revealing_terms(docs: DataFrame, text: str, beside: DataFrame, min_contexts: int, share: float) -> DataFrame:
-    """(value, term) for each term that gives away at least ``share`` of a value's information.
+def revealing_terms(texts: DataFrame, beside: DataFrame, min_contexts: int, share: float) -> DataFrame:
+    """(row, terms): the terms in each row's text that give away at least ``share`` of the information in some value.
 
-    Contexts that read the same, as in copies of a document, count once. A
+    ``texts`` has (row, content). Contexts that read the same, as in copies of a document, count once. A
     term's frequency is the number of documents with it, over the whole corpus.
     """
-    total = F.lit(float(max(docs.count(), 2)))
+    total = F.lit(float(max(texts.count(), 2)))
 
     def reveals(documents: str) -> Column:
         often = F.greatest(documents, "contexts")
@@ -125,10 +160,11 @@ def revealing_terms(docs: DataFrame, text: str, beside: DataFrame, min_contexts:
     # A term is in at least as many documents as have it beside any value; this rules out common words early.
     near = beside.groupBy("term").agg(F.countDistinct("row").alias("near_documents"))
     pairs = stored(pairs.join(near, "term").where(reveals("near_documents")))
-    terms = F.array_distinct(F.split(F.lower(docs[text]), NOT_IN_TERMS))
-    found = docs.select(F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term")
-    found = found.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    return pairs.join(found, "term").where(reveals("documents")).select("value", "term")
+    terms = F.array_distinct(F.split(F.lower("content"), NOT_IN_TERMS))
+    named = stored(texts.select("row", F.explode(terms).alias("term")).join(pairs.select("term").distinct(), "term"))
+    found = named.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    revealing = pairs.join(found, "term").where(reveals("documents")).select("term").distinct()
+    return named.join(revealing, "term").groupBy("row").agg(F.collect_set("term").alias("revealing"))
 
 
 def find_personal_data(
@@ -137,18 +173,23 @@ def find_personal_data(
     """Every input row as ``doc`` with ``base``, its values by pattern, and ``terms``, the terms that reveal one.
 
     Both are arrays of (kind, start, end) in code points, ``end`` exclusive. A
-    term needs ``min_contexts`` different contexts beside the value. Null and
+    term needs ``min_contexts`` different contexts beside a value or a group of values; then it is marked in all
+    documents, also in those without the value. Null and
     empty texts have neither; repeated rows are each searched but
     add no evidence; an empty table gives an empty result.
     """
-    found = F.arrow_udf(_found, f"struct<base: array<{SPAN}>, beside: array<{BESIDE_TERM}>>")
-    rows = numbered(docs.select(whole_row(docs, keep), found(docs[text]).alias("found")).select("doc", "found.*"))
+    find = F.arrow_udf(_found, f"struct<base: array<{SPAN}>, beside: array<{BESIDE_TERM}>>")
+    mark = F.arrow_udf(_marked, f"array<{SPAN}>")
+    found = docs.select(whole_row(docs, keep), docs[text].alias("content"), find(docs[text]).alias("found"))
+    if keep is None or text in keep:  # the text is stored once
+        rows = numbered(found.select("doc", "found.*")).withColumn("content", F.col("doc")[text])
+    else:
+        rows = numbered(found.select("doc", "content", "found.*"))
     beside = rows.select("row", F.explode("beside").alias("near")).select("row", "near.*")
-    revealing = stored(revealing_terms(docs, text, beside, min_contexts, share))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = beside.join(revealing, ["value", "term"]).groupBy("row").agg(F.collect_set(span).alias("terms"))
+    revealing = stored(revealing_terms(rows.select("row", "content"), beside, min_contexts, share))
+    terms = rows.select("row", "content", "base").join(revealing, "row").select("row", mark("content", "base", "revealing").alias("terms"))
     none = F.array().cast(f"array<{SPAN}>")
-    return rows.join(terms, "row", "left").select("doc", "base", F.coalesce("terms", none).alias("terms"))
+    return rows.select("row", "doc", "base").join(terms, "row", "left").select("doc", "base", F.coalesce("terms", none).alias("terms"))
 
 
 def listed(spans: Column) -> Column:

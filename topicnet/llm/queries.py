@@ -80,6 +80,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[count(kind) for kind in ("email", "ip", "card", "phone")],
         F.sha2(privacy.listed(F.col("base")), 256).alias("base_sha256"),
         privacy.listed(F.concat("base", "terms")).alias("spans"),
+        F.size(F.concat("base", "terms")).cast("long").alias("n_spans"),
     )
 
 
