@@ -114,6 +114,21 @@ def test_triangles_match_brute_force(spark):
     assert got == expected
 
 
+def test_triangles_in_groups_match_one_group_and_move_few_rows(spark):
+    rng = random.Random(6)
+    pairs = sorted({(a, b) for a, b in ((rng.randrange(60), rng.randrange(60)) for _ in range(700))})
+    scored = spark.createDataFrame([(a, b, float(a * 7 + b)) for a, b in pairs], "src int, dst int, chi_sq double")
+    whole, dealt = ({tuple(r) for r in tri.weakest_links(scored, group_edges=n).collect()} for n in (10_000, 150))
+    assert whole == dealt
+    assert sorted(t[:3] for t in dealt) == sorted(map(tuple, tri.triangle_list(scored, 150).collect()))
+    best = {}
+    for a, b in pairs:
+        best[min(a, b), max(a, b)] = max(a * 7 + b, best.get((min(a, b), max(a, b)), 0))
+    assert all(weakest == min(best[a, b], best[b, c], best[a, c]) for a, b, c, weakest in dealt)
+    # Paths of two edges are never rows of a join.
+    assert "Join" not in tri.triangle_list(scored)._jdf.queryExecution().toString()
+
+
 def test_message_passing_example(spark):
     out = average_path(vertices_of(spark, range(4)), edges_of(spark, [(0, 1), (1, 2), (0, 2)]), store(spark, "mp"))
     assert as_dict(out, "id", "avg_path") == {0: 0.0, 1: 1.0, 2: 1.5, 3: 0.0}
