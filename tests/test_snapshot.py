@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from topicnet.schemas import CITATION, DELETION
-from topicnet.sources.snapshot import SnapshotTable, as_state, current_snapshot
+from topicnet.sources.snapshot import SnapshotTable, as_state, current_snapshot, current_topics
 from topicnet.storage import list_dirs, work_root
 
 
@@ -59,6 +59,13 @@ def test_fold_keeps_latest_revision_and_applies_deletions(spark):
     assert topics_of(current_snapshot(cit, dels)) == expected_current()
 
 
+def test_topics_are_folded_without_moving_whole_rows(spark):
+    cit, dels = all_rows(spark)
+    listed = current_topics(as_state(cit, dels))
+    assert {r.pmid: r.topics for r in listed.collect()} == expected_current()
+    assert "Aggregate" not in listed._jdf.queryExecution().toString()
+
+
 def test_merging_one_delivery_at_a_time_in_any_order_gives_the_fold(spark):
     batches = [("cit", n, r) for n, r in DELIVERIES.items()] + [("del", n, r) for n, r in NOTICES.items()]
     for order in (batches, list(reversed(batches))):
@@ -112,6 +119,8 @@ def test_rows_that_tie_are_compared_column_by_column(spark):
         cit = frame(spark, [row for group in rows for row in group][::order], CITATION)
         kept = current_snapshot(cit, frame(spark, [], DELETION)).orderBy("pmid").collect()
         assert kept == frame(spark, [group[0] for group in rows], CITATION).collect()
+        listed = {r.pmid: r.topics or [] for r in current_topics(as_state(cit, None)).collect()}
+        assert listed == {r.pmid: [h.descriptor_name for h in r.mesh_headings or [] if h.descriptor_name] for r in kept}
 
 
 def test_a_second_delivery_leaves_the_first_ones_files_untouched(spark):
