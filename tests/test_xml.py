@@ -13,6 +13,7 @@ from topicnet.sources.xml import (
     read_citation_xml,
     read_xml_deliveries,
     read_xml_notices,
+    write_citation_xml,
     write_xml_deliveries,
     write_xml_notices,
     xml_major_topics,
@@ -80,3 +81,12 @@ def test_network_of_xml_deliveries_applies_revisions_and_deletions(spark):
         assert topics_of(current) == expected_current()
         edges = xml_topic_network(spark, f"{path}/records", f"{path}/notices", f"{path}/graphs", threshold=-1.0)
         assert {(row.topic_a, row.topic_b, row.cnt) for row in edges.collect()} == {("a", "z", 1), ("d", "y", 1)}
+
+
+def test_files_stay_small_enough_for_one_task(spark):
+    path = f"{work_root(spark)}/test-xml-{uuid.uuid4().hex}"
+    records = spark.range(1, 250_001, numPartitions=1).selectExpr("id as PMID")
+    write_citation_xml(records, path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path").collect()
+    assert len(files) == 3 and all(f.path.endswith(".gz") for f in files)
+    assert read_citation_xml(spark, path).select("PMID").distinct().count() == 250_000
