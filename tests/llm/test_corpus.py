@@ -254,6 +254,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == (r.doc.toxic == 1) for r in scored]) > 0.98
 
 
+def test_every_labelled_text_takes_part_in_learning(spark, monkeypatch):
+    class Found(Exception):
+        pass
+
+    def first_stored(df):
+        raise Found(df.count())
+
+    monkeypatch.setattr(toxicity, "stored", first_stored)
+    docs = spark.range(120_000).selectExpr("id as doc_id", "concat('word', id) as text", "id % 2 as toxic")
+    with pytest.raises(Found, match="^120000$"):
+        toxicity.score_toxicity(docs, docs.select("doc_id", "toxic"))
+
+
 def test_letters_in_unseen_contexts_are_judged_by_shorter_ones():
     # Made-up words; "zq" stands for abuse and was seen in two texts only.
     words, texts = ["azqa", "ezqe", "alma", "elme", "olmo"], [(1, 0, 1), (1, 0, 1), (0, 9, 50), (0, 9, 50), (0, 9, 50)]

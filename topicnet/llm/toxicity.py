@@ -105,7 +105,7 @@ def letter_models(letters: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndar
 def _built(runs: DataFrame) -> list[tuple[np.ndarray, ...]] | None:
     """The models from counted runs, or None without any.
 
-    One task builds them, as each level needs the next shorter one. The labelled texts bound their size. The driver
+    One task builds them, as each level needs the next shorter one. Their size is that of the different runs of letters in labelled texts. The driver
     gets the finished differences, not the counts.
     """
 
@@ -194,22 +194,17 @@ def score_toxicity(
     text: str = "text",
     order: str = "doc_id",
     keep: list[str] | None = None,
-    max_examples: int = 50_000,
-    seed: int = 17,
 ) -> DataFrame:
     """Every input row as ``doc`` with ``score``, 0 to 1; 0.5 and more means toxic.
 
-    ``labels`` has (``order``, ``toxic``) with 0 or 1 for documents to learn from. About ``max_examples`` of
-    them are used, chosen by hash: three quarters train the models of the two classes, the rest set the score that
-    means 0.5. Copies among them count once. The model that both lean on counts the words of all documents.
+    ``labels`` has (``order``, ``toxic``) with 0 or 1 for documents to learn from. All of
+    them are used: three quarters, by a hash of the text, train the models of the two classes, the rest set the score that
+    means 0.5, as a model can't be judged on texts it has learned. Copies among them count once. The model that both lean on counts the words of all documents.
     Without examples of both classes every text scores 0. Null and empty texts have no evidence and
     score lowest; repeated rows score alike; an empty table gives an empty result.
     """
     labels = labels.select(F.col(order).alias("_id"), (F.col("toxic") == 1).alias("toxic")).where("toxic is not null")
-    share = max_examples / max(labels.count(), 1)
-    chosen = labels.where(F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1_000_000)) < share * 1_000_000)
-    # At most max_examples short rows, so every task may have them all.
-    known = docs.select(docs[order].alias("_id"), docs[text].alias("text")).join(F.broadcast(chosen), "_id")
+    known = docs.select(docs[order].alias("_id"), docs[text].alias("text")).join(labels, "_id")
     known = known.where("text is not null").dropDuplicates(["text"])
     known = stored(known.select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(4)).alias("place")))
     none = docs.select(whole_row(docs, keep), F.lit(0.0).alias("score"))
@@ -222,7 +217,7 @@ def score_toxicity(
     columns = "toxic long, ordinary long, documents long"
     words = texts.mapInArrow(_count_words, f"word string, {columns}").groupBy("word").agg(*sums)
     runs = stored(words.mapInArrow(_count_runs, f"run string, {columns}").groupBy("run").agg(*sums))
-    # Only contexts that the labelled texts hold can tell the classes apart; this bounds the models at any corpus size.
+    # Only contexts that the labelled texts hold can tell the classes apart.
     runs = runs.withColumn("context", F.substring("run", 1, BEFORE))
     contexts = runs.where("toxic + ordinary > 0").select("context").distinct()
     models = _built(runs.join(contexts, "context", "left_semi").select("run", *COUNTS))
