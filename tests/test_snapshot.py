@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from topicnet.schemas import CITATION, DELETION
@@ -155,3 +156,22 @@ def test_a_merge_that_stopped_midway_does_not_count(spark):
     assert topics_of(table.current()) == {1: ["a"], 2: ["b"], 3: ["c"], 4: ["d"]}
     table.merge(cit, dels)
     assert topics_of(table.current()) == expected_current()
+
+
+def test_a_few_ties_are_looked_up_without_shuffling_whole_rows(spark):
+    # Made up: more topic lists than a broadcast may hold, and one article whose two rows tie.
+    cit = frame(spark, [row(i, 0, 10, "f", [f"topic {i} {i * i}"]) for i in range(2000)] + [row(7, 0, 10, "f", ["other"])], CITATION)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    joined = []
+    join = type(cit).join
+    try:
+        spark.conf.set(limit, "8000")
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(cit), "join", lambda *a, **b: joined.append(join(*a, **b)) or joined[-1])
+            listed = current_topics(as_state(cit, None))
+        plans = [df._jdf.queryExecution().sparkPlan().toString() for df in joined]
+        assert len(plans) == 1 and "BroadcastHashJoin" in plans[0]
+        assert listed.count() == 2000 and listed.where("pmid = 7").first().topics == ["topic 7 49"]
+    finally:
+        spark.conf.set(limit, before)
