@@ -86,3 +86,8 @@ def test_yearly_networks_match_plain_python(spark, data_root, scale):
         for r in citations.yearly_topic_network_growth(spark, folder).collect()
     }
     assert got == expected(folder)
+
+
+def test_yearly_counts_read_stored_topic_lists_instead_of_folding_whole_rows(spark, data_root):
+    plan = citations.yearly_topic_network_growth(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().toString()
+    assert "pub_year" in plan and "mesh_headings" not in plan
