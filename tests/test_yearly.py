@@ -4,6 +4,7 @@ import os
 
 import duckdb
 import pytest
+from test_snapshot import all_rows
 
 from topicnet.plans import citations
 from topicnet.plans.reference_sql import statements
@@ -88,6 +89,9 @@ def test_yearly_networks_match_plain_python(spark, data_root, scale):
     assert got == expected(folder)
 
 
-def test_yearly_counts_read_stored_topic_lists_instead_of_folding_whole_rows(spark, data_root):
-    plan = citations.yearly_topic_network_growth(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().toString()
-    assert "pub_year" in plan and "mesh_headings" not in plan
+def test_yearly_counts_read_stored_topic_lists_instead_of_folding_whole_rows(spark, tmp_path):
+    for name, rows in zip(("citations", "deleted_citations"), all_rows(spark)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    grown = citations.yearly_topic_network_growth(spark, str(tmp_path))
+    assert "mesh_headings" not in grown._jdf.queryExecution().toString()
+    assert [(r.pub_year, r.articles, r.topics, r.edges) for r in grown.collect()] == [(2020, 3, 5, 2)]
