@@ -240,3 +240,21 @@ def test_shortest_paths_match_brute_force(spark, seed):
         for p in brute_force_paths(n, both_ways, s, t, 4)
     )
     assert got == expected
+
+
+def test_path_search_sees_a_small_part_of_a_large_graph(spark, monkeypatch):
+    """From vertex 0 a tree of 20 branches reaches 400 vertices in two steps and 8,000 in three; the target is one of the last."""
+    pairs = [((i - 1) // 20, i) for i in range(1, 1 + 20 + 400 + 8000)]
+    rows = []
+    put = bfs._Levels.put
+
+    def counted(self, kind, df):
+        out = put(self, kind, df)
+        if kind not in ("arcs", "requests"):
+            rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(bfs._Levels, "put", counted)
+    got = bfs.shortest_paths(bfs.undirected_arcs(edges_of(spark, pairs)), requests(spark, [(1, 0, 8420)]), names(spark, 8421)).collect()
+    assert [(r.length, len(r.path)) for r in got] == [(3, 4)]
+    assert sum(rows) < 1000
