@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicnet.functions.topics import major_topic_names
-from topicnet.streaming.ingest import citation_stream, clean_rows
+from topicnet.streaming.ingest import citation_stream, once, valid_rows
 
 BASELINE_PREFIX = "cit_base_"
 
 
 def by_week(stream: DataFrame, lateness_days: int) -> DataFrame:
-    """Clean rows with ``week_start`` and whether they came ``late``; rows without a revision time have no week."""
+    """Valid rows, repeats included, with ``week_start`` and whether they came ``late``; rows without a revision time have no week."""
     week = F.date_trunc("week", F.col("date_revised"))
     closes = week + F.make_dt_interval(days=F.lit(7 + lateness_days))
     late = (F.col("loaded_at") >= closes) & ~F.col("file_name").startswith(BASELINE_PREFIX)
-    rows = clean_rows(stream).where(F.col("date_revised").isNotNull())
+    rows = valid_rows(stream).where(F.col("date_revised").isNotNull())
     return rows.withColumns({"week_start": week.cast("date"), "late": late})
 
 
@@ -39,10 +39,12 @@ def start_weekly_topic_counts(spark: SparkSession, source: str, occurrences: str
     def rows() -> DataFrame:
         return by_week(citation_stream(spark, source, files_per_trigger), lateness_days)
 
-    topics = F.explode(major_topic_names(F.col("mesh_headings"))).alias("topic")
+    # Equal rows have equal weeks, topics and lateness, so repeats are looked for among what is written, not among whole rows.
+    topics = major_topic_names(F.col("mesh_headings")).alias("topics")
     written = {
-        occurrences: rows().where(~F.col("late")).select("week_start", topics),
-        late: rows().where("late").drop("late"),
+        occurrences: once(rows().where(~F.col("late")).select("_digest", "week_start", topics).where(F.size("topics") > 0))
+        .select("week_start", F.explode("topics").alias("topic")),
+        late: once(rows().where("late").drop("late")),
     }
     return [
         df.writeStream.format("parquet").outputMode("append")
