@@ -6,8 +6,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from topicnet.operators.marks import marked, marks_of, unmarked
 from topicnet.schemas import CITATION, DELETION
-from topicnet.sources.snapshot import SnapshotTable, as_state, current_snapshot, current_topics
+from topicnet.sources import snapshot
+from topicnet.sources.snapshot import SnapshotTable, as_state, current_snapshot, current_topics, fold_state
 from topicnet.storage import list_dirs, work_root
 
 
@@ -175,3 +177,23 @@ def test_a_few_ties_are_looked_up_without_shuffling_whole_rows(spark):
         assert listed.count() == 2000 and listed.where("pmid = 7").first().topics == ["topic 7 49"]
     finally:
         spark.conf.set(limit, before)
+
+
+def test_only_articles_with_several_rows_or_notices_are_folded(spark, monkeypatch):
+    folded = []
+    monkeypatch.setattr(snapshot, "fold_state", lambda state: folded.append({r.pmid for r in state.collect()}) or fold_state(state))
+    # Made-up rows: two articles come once, as do one without a number and a notice without an article.
+    once = [row(pmid, 0, 10, "cit_base_0001.xml", ["x"]) for pmid in (70, 71, None)]
+    cit, dels = all_rows(spark)
+    got = topics_of(current_snapshot(cit.unionByName(frame(spark, once, CITATION)), dels))
+    assert got == expected_current() | {70: ["x"], 71: ["x"], None: ["x"]}
+    assert folded == [{1, 2, 3, 4}]
+
+
+def test_marks_find_every_key_and_few_others(spark):
+    keys = spark.range(0, 300_000, 3).unionByName(spark.sql("SELECT cast(null AS bigint) AS id"))
+    rows = spark.range(300_000).unionByName(keys.where("id IS NULL"))
+    marks = marks_of(keys, "id")
+    found, others = marked(rows, "id", marks), unmarked(rows, "id", marks)
+    assert found.where("id IS NULL OR id % 3 = 0").count() == 100_001
+    assert found.count() < 100_001 + 2_000 and found.count() + others.count() == 300_001
